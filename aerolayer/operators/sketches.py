@@ -1,0 +1,63 @@
+"""Frequent-item sketch: mergeable Misra-Gries summaries built per partition.
+
+Each task keeps at most ``capacity`` counters while streaming its Arrow
+batches (pandas ``value_counts`` per batch, then a Misra-Gries prune), so its
+memory does not grow with the data.  Summaries of all tasks are merged by
+summing counters per item, which Spark does with an ordinary partial
+aggregate.  Every estimate is at most the true count and at least the true
+count minus ``N / (capacity + 1)`` for ``N`` input rows.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+
+def _prune(counts: pd.Series, capacity: int) -> pd.Series:
+    """Misra-Gries step: subtract the (capacity+1)-th largest count, keep positives."""
+    if len(counts) <= capacity:
+        return counts
+    cut = counts.nlargest(capacity + 1).iloc[-1]
+    counts = counts - cut
+    return counts[counts > 0]
+
+
+class _NullItem:
+    """Stands for the NULL item inside a summary (never equal to a text item)."""
+
+
+_NULL = _NullItem()
+
+
+def _summaries(column: str, capacity: int):
+    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts = pd.Series(dtype="int64")
+        for batch in batches:
+            values = batch[column]
+            batch_counts = values.dropna().value_counts()
+            nulls = int(values.isna().sum())
+            if nulls:
+                extra = pd.Series([nulls], index=pd.Index([_NULL], dtype=object), dtype="int64")
+                batch_counts = pd.concat([batch_counts, extra])
+            counts = _prune(counts.add(batch_counts, fill_value=0).astype("int64"), capacity)
+        items = [None if item is _NULL else item for item in counts.index]
+        yield pd.DataFrame({"item": pd.Series(items, dtype="object"), "estimate": pd.Series(counts.values, dtype="int64")})
+
+    return summarize
+
+
+def frequent_items(df: DataFrame, column: str, capacity: int) -> DataFrame:
+    """Items of a string column with their estimated counts (``item``, ``estimate``).
+
+    NULL is counted as an item of its own.  Only items that survive some
+    task's summary appear; any item more frequent than ``N / (capacity + 1)``
+    is guaranteed to.
+    """
+    schema = T.StructType([T.StructField("item", T.StringType()), T.StructField("estimate", T.LongType())])
+    per_task = df.select(F.col(column).cast("string").alias(column)).mapInPandas(_summaries(column, capacity), schema)
+    return per_task.groupBy("item").agg(F.sum("estimate").alias("estimate"))
