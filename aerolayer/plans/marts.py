@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerolayer.functions.exact import exact_rounded_mean, exact_sum, round_half_away_div
+from aerolayer.functions.exact import exact_sum, round_half_away_div
 from aerolayer.plans.layout import (
     CARRIER_MART_TABLE,
     DESTINATION_COLUMNS,
@@ -63,44 +63,81 @@ def load_factor_pct(passengers: F.Column, seats: F.Column) -> F.Column:
     return F.when(seats > 0, round_half_away_div(passengers * F.lit(100), seats, 2)).otherwise(F.lit(0.0))
 
 
-def carrier_quarter_mart(staged: DataFrame) -> DataFrame:
-    """One row per carrier id, name, codes, country, year, quarter and season."""
-    sums = staged.groupBy(*CARRIER_KEYS).agg(
+def carrier_partials(staged: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Decomposable carrier-mart sums per group (and per ``extra_keys``).
+
+    Counts and integer sums are longs; float measures are exact decimal sums.
+    Partials of disjoint row sets add up to the partials of their union.
+    """
+    return staged.groupBy(*CARRIER_KEYS, *extra_keys).agg(
         F.count(F.lit(1)).alias("registros"),
         F.sum("quantidade_voos").cast("long").alias("total_voos"),
         F.sum("passageiros").cast("long").alias("total_passageiros"),
-        exact_sum("carga_kg").alias("_carga"),
-        exact_sum("horas_voadas").alias("_horas"),
-        exact_rounded_mean("distancia_km").alias("media_distancia_km"),
-        exact_sum("assentos_ofertados").alias("_assentos"),
+        exact_sum("carga_kg").alias("sum_carga"),
+        exact_sum("horas_voadas").alias("sum_horas"),
+        exact_sum("distancia_km").alias("sum_distancia"),
+        exact_sum("assentos_ofertados").alias("sum_assentos"),
+    )
+
+
+def carrier_mart_from_partials(partials: DataFrame) -> DataFrame:
+    """The carrier mart from partial sums of any grouping finer than the mart's."""
+    sums = partials.groupBy(*CARRIER_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("registros", "total_voos", "total_passageiros")],
+        *[F.sum(c).alias(c) for c in ("sum_carga", "sum_horas", "sum_distancia", "sum_assentos")],
     )
     return sums.select(
         *CARRIER_KEYS,
-        "registros",
-        "total_voos",
-        "total_passageiros",
-        F.col("_carga").cast("double").alias("total_carga_kg"),
-        F.col("_horas").cast("double").alias("total_horas_voadas"),
-        "media_distancia_km",
-        F.col("_assentos").cast("double").alias("total_assentos_ofertados"),
-        load_factor_pct(F.col("total_passageiros"), F.col("_assentos")).alias("taxa_ocupacao_pct"),
+        F.col("registros").cast("long").alias("registros"),
+        F.col("total_voos").cast("long").alias("total_voos"),
+        F.col("total_passageiros").cast("long").alias("total_passageiros"),
+        F.col("sum_carga").cast("double").alias("total_carga_kg"),
+        F.col("sum_horas").cast("double").alias("total_horas_voadas"),
+        round_half_away_div(F.col("sum_distancia"), F.col("registros"), 2).alias("media_distancia_km"),
+        F.col("sum_assentos").cast("double").alias("total_assentos_ofertados"),
+        load_factor_pct(F.col("total_passageiros"), F.col("sum_assentos")).alias("taxa_ocupacao_pct"),
     )
 
 
+def carrier_quarter_mart(staged: DataFrame) -> DataFrame:
+    """One row per carrier id, name, codes, country, year, quarter and season."""
+    return carrier_mart_from_partials(carrier_partials(staged))
+
+
 def valid_routes(staged: DataFrame) -> DataFrame:
     """Staged rows whose origin and destination airport ids are both known (non-NULL, not 0)."""
     return staged.where((F.col("id_aerodromo_origem") != 0) & (F.col("id_aerodromo_destino") != 0))
 
 
-def route_year_mart(staged: DataFrame) -> DataFrame:
-    """One row per directed airport pair (five columns per side) and year."""
-    return valid_routes(staged).groupBy(*ROUTE_KEYS).agg(
+def route_partials(staged: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
+    """Decomposable route-mart sums per route-year (and per ``extra_keys``), valid routes only."""
+    return valid_routes(staged).groupBy(*ROUTE_KEYS, *extra_keys).agg(
         F.count(F.lit(1)).alias("registros"),
         F.sum("quantidade_voos").cast("long").alias("total_voos"),
         F.sum("passageiros").cast("long").alias("total_passageiros"),
-        exact_rounded_mean("distancia_km").alias("distancia_media_km"),
-        exact_sum("carga_kg").cast("double").alias("total_carga_kg"),
+        exact_sum("distancia_km").alias("sum_distancia"),
+        exact_sum("carga_kg").alias("sum_carga"),
+    )
+
+
+def route_mart_from_partials(partials: DataFrame) -> DataFrame:
+    """The route mart from partial sums of any grouping finer than the mart's."""
+    sums = partials.groupBy(*ROUTE_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("registros", "total_voos", "total_passageiros", "sum_distancia", "sum_carga")]
     )
+    return sums.select(
+        *ROUTE_KEYS,
+        F.col("registros").cast("long").alias("registros"),
+        F.col("total_voos").cast("long").alias("total_voos"),
+        F.col("total_passageiros").cast("long").alias("total_passageiros"),
+        round_half_away_div(F.col("sum_distancia"), F.col("registros"), 2).alias("distancia_media_km"),
+        F.col("sum_carga").cast("double").alias("total_carga_kg"),
+    )
+
+
+def route_year_mart(staged: DataFrame) -> DataFrame:
+    """One row per directed airport pair (five columns per side) and year."""
+    return route_mart_from_partials(route_partials(staged))
 
 
 def publish_mart(spark: SparkSession, ws: Workspace, name: str, schema: T.StructType, rows: DataFrame) -> DataFrame:

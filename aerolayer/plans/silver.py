@@ -22,15 +22,16 @@ from aerolayer.sources.workspace import Workspace
 SILVER_NAME = f"{SILVER_NAMESPACE}.{SILVER_TABLE}"
 
 
-def conform_silver(cleaned: DataFrame) -> DataFrame:
+def conform_silver(cleaned: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
     """The 25 silver columns, in table order, from cleaned rows.
 
     The year text is read leniently as an integer ('n/d' -> NULL) and paid
     passengers as a dot-decimal number with no comma repair ('12,5' -> NULL);
-    every other column keeps its cleaned value.
+    every other column keeps its cleaned value.  ``extra`` columns are passed
+    through after the silver ones.
     """
     typed = cast_by_name(cleaned, {"nr_ano_referencia": lenient_int, "nr_passag_pagos": lenient_double})
-    return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields])
+    return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SILVER_SCHEMA.fields], *extra)
 
 
 def create_silver_table(spark: SparkSession, ws: Workspace) -> str:

@@ -34,8 +34,8 @@ def season_label(quarter: str = "nr_trimestre_referencia"):
     return label_by_value(quarter, SEASON_BY_QUARTER)
 
 
-def stage_flights(silver: DataFrame) -> DataFrame:
-    """Staged rows (26 columns) from silver rows."""
+def stage_flights(silver: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+    """Staged rows (26 columns) from silver rows; ``extra`` columns are passed through last."""
     kept = keep_rows_having(silver, REQUIRED_COLUMNS)
     return kept.select(
         *PASSTHROUGH_COLUMNS,
@@ -49,6 +49,7 @@ def stage_flights(silver: DataFrame) -> DataFrame:
         zero_if_null("km_distancia", "distancia_km"),
         zero_if_null("nr_assentos_ofertados", "assentos_ofertados"),
         season_label().alias("periodo_sazonal"),
+        *extra,
     )
 
 
