@@ -7,6 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Reading: a marker that never occurs in the data, so a quoted empty field
+# ("") stays the empty string while an unquoted empty field is read as NULL.
+NO_NULL_MARKER = "\u0001"
+
+
 def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored in ``folder`` (``folder/name.parquet``)."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -37,6 +42,7 @@ def scan_delimited_folder(spark: SparkSession, folder: str, columns: list[str] |
         .option("mode", "FAILFAST")
         .option("quote", '"')
         .option("escape", '"')
+        .option("nullValue", NO_NULL_MARKER)
         .option("multiLine", True)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
@@ -46,18 +52,18 @@ def scan_delimited_folder(spark: SparkSession, folder: str, columns: list[str] |
     )
 
 
-def write_delimited_files(rows: DataFrame, folder: str, file_key: str) -> None:
+def write_delimited_files(rows: DataFrame, folder: str, file_key: str, mode: str = "overwrite") -> None:
     """Write rows as comma-separated files with a header, one folder per ``file_key`` value.
 
     NULL is written as an empty unquoted field and the empty string as ``""``;
     fields holding a comma, quote or line break are quoted with inner quotes
-    doubled.
+    doubled.  Each file lands in its own ``arquivo=<key>`` sub-folder.
     """
     (
-        rows.withColumn("_file", rows[file_key])
-        .repartition("_file")
-        .write.mode("overwrite")
-        .partitionBy("_file")
+        rows.withColumn("arquivo", rows[file_key])
+        .repartition("arquivo")
+        .write.mode(mode)
+        .partitionBy("arquivo")
         .option("header", True)
         .option("quote", '"')
         .option("escape", '"')
