@@ -33,7 +33,7 @@ from aerolayer.plans.marts import (
 from aerolayer.plans.processing import cleaned_flights, default_run_stamp, process_raw_flights
 from aerolayer.plans.silver import load_silver_full_refresh
 from aerolayer.plans.staging import publish_staging_view
-from aerolayer.sources.files import read_parquet_table, write_date_partitioned
+from aerolayer.sources.files import read_parquet_table
 from aerolayer.sources.tables import ensure_namespace, ensure_table, swap_table_contents
 from aerolayer.sources.workspace import Workspace
 
@@ -64,9 +64,9 @@ class RunResult:
     passed: bool
 
 
-def refresh_warehouse(spark: SparkSession, ws: Workspace, cleaned_folder: str) -> Layers:
-    """Reload silver from the cleaned store, publish staging and rebuild both marts."""
-    silver = load_silver_full_refresh(spark, cleaned_folder, ws)
+def refresh_warehouse(spark: SparkSession, ws: Workspace, cleaned: DataFrame) -> Layers:
+    """Reload silver from cleaned rows, publish staging and rebuild both marts."""
+    silver = load_silver_full_refresh(spark, cleaned, ws)
     staged = publish_staging_view(spark, ws)
     carrier = publish_mart(spark, ws, CARRIER_MART_NAME, CARRIER_MART_SCHEMA, carrier_quarter_mart(staged))
     route = publish_mart(spark, ws, ROUTE_MART_NAME, ROUTE_MART_SCHEMA, route_year_mart(staged))
@@ -93,16 +93,15 @@ def run_checks(spark: SparkSession, ws: Workspace, layers: Layers, run_ts: datet
 
 def run_flights_end_to_end(spark: SparkSession, raw: DataFrame, ws: Workspace, run_ts: datetime) -> RunResult:
     """The whole flight flow over ``raw`` lines, in order, as one full refresh."""
-    process_raw_flights(raw, ws.cleaned, ws.profile_history, ws.path("flights", "charts"), run_ts)
-    layers = refresh_warehouse(spark, ws, ws.cleaned)
+    stored = process_raw_flights(raw, ws.cleaned, ws.profile_history, ws.path("flights", "charts"), run_ts)
+    layers = refresh_warehouse(spark, ws, stored)
     return run_checks(spark, ws, layers, run_ts)
 
 
 def quality_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Rebuild silver, staging and the marts from the landed table, then run the 31 checks."""
     ws = Workspace.from_session(spark)
-    write_date_partitioned(cleaned_flights(spark, sf_dir), ws.cleaned)
-    layers = refresh_warehouse(spark, ws, ws.cleaned)
+    layers = refresh_warehouse(spark, ws, cleaned_flights(spark, sf_dir))
     return run_checks(spark, ws, layers, default_run_stamp()).summary
 
 

@@ -186,13 +186,7 @@ def profile_cleaned_flights_job(spark: SparkSession, sf_dir: str, run_ts: dateti
     """Profile the cleaned rows of the landed table and append it to the history."""
     ws = Workspace.from_session(spark)
     stamp = run_ts or default_run_stamp()
-    stored = read_cleaned(spark, _fresh_store(spark, sf_dir, ws))
-    return profile_cleaned_flights(stored, stamp, ws.profile_history)
-
-
-def _fresh_store(spark: SparkSession, sf_dir: str, ws: Workspace) -> str:
-    write_date_partitioned(cleaned_flights(spark, sf_dir), ws.cleaned)
-    return ws.cleaned
+    return profile_cleaned_flights(cleaned_flights(spark, sf_dir), stamp, ws.profile_history)
 
 
 def partitioned_parquet_roundtrip_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from aerolayer.functions.parsing import lenient_double, lenient_int
 from aerolayer.operators.cleaning import cast_by_name
 from aerolayer.plans.layout import SILVER_COLUMNS, SILVER_NAMESPACE, SILVER_SCHEMA, SILVER_TABLE
-from aerolayer.plans.processing import CLEANED_FLIGHTS_SQL, cleaned_flights, read_cleaned
-from aerolayer.sources.files import write_date_partitioned
+from aerolayer.plans.processing import CLEANED_FLIGHTS_SQL, cleaned_flights
 from aerolayer.sources.tables import ensure_namespace, ensure_table, swap_table_contents
 from aerolayer.sources.workspace import Workspace
 
@@ -41,15 +40,15 @@ def create_silver_table(spark: SparkSession, ws: Workspace) -> str:
     return SILVER_NAME
 
 
-def load_silver_full_refresh(spark: SparkSession, cleaned_folder: str, ws: Workspace) -> DataFrame:
-    """Replace the silver table's contents with every cleaned row of the store.
+def load_silver_full_refresh(spark: SparkSession, cleaned: DataFrame, ws: Workspace) -> DataFrame:
+    """Replace the silver table's contents with every cleaned row.
 
-    With no files in the store the old contents are kept.  Returns the table.
+    ``cleaned`` is normally the cleaned store read back (``read_cleaned``).
+    When it has no input files the old contents are kept.  Returns the table.
     """
     name = create_silver_table(spark, ws)
-    stored = read_cleaned(spark, cleaned_folder)
-    if stored.inputFiles():
-        swap_table_contents(spark, name, conform_silver(stored), ws.table_versions(SILVER_NAMESPACE, SILVER_TABLE))
+    if cleaned.inputFiles():
+        swap_table_contents(spark, name, conform_silver(cleaned), ws.table_versions(SILVER_NAMESPACE, SILVER_TABLE))
     return spark.table(name)
 
 
@@ -64,10 +63,13 @@ def create_silver_table_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_silver_full_refresh_job(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Store the cleaned rows of the landed table by date, then fully refresh silver from them."""
+    """Fully refresh silver from the cleaned rows of the landed table.
+
+    The cleaned rows are derived from the landed table in the same plan;
+    reading them from the date-partitioned store gives the same rows.
+    """
     ws = Workspace.from_session(spark)
-    write_date_partitioned(cleaned_flights(spark, sf_dir), ws.cleaned)
-    return load_silver_full_refresh(spark, ws.cleaned, ws).select(*SILVER_COLUMNS)
+    return load_silver_full_refresh(spark, cleaned_flights(spark, sf_dir), ws).select(*SILVER_COLUMNS)
 
 
 # Reference SQL (DuckDB over ``voos_brutos``): the silver rows.

@@ -90,13 +90,11 @@ def staged_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def stage_flights_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh silver from the landed table and publish the staging view over it."""
-    from aerolayer.plans.silver import load_silver_full_refresh
-    from aerolayer.sources.files import write_date_partitioned
     from aerolayer.plans.processing import cleaned_flights
+    from aerolayer.plans.silver import load_silver_full_refresh
 
     ws = Workspace.from_session(spark)
-    write_date_partitioned(cleaned_flights(spark, sf_dir), ws.cleaned)
-    load_silver_full_refresh(spark, ws.cleaned, ws)
+    load_silver_full_refresh(spark, cleaned_flights(spark, sf_dir), ws)
     return publish_staging_view(spark, ws)
 
 
