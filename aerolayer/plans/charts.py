@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerolayer.functions.parsing import joined_label, lenient_int
-from aerolayer.operators.ranking import count_rows, top_k_by_count
+from aerolayer.operators.ranking import count_rows, top_k, top_k_by_count
 from aerolayer.plans.processing import CLEANED_FLIGHTS_SQL, cleaned_flights
 
 
@@ -55,10 +55,49 @@ CHARTS = {
 }
 
 
+def chart_counts(cleaned: DataFrame) -> DataFrame:
+    """Record counts for all five charts in one pass over the cleaned rows.
+
+    One grouping set per chart key; ``grouping(key) == 0`` marks the rows of
+    that key's chart.  Spark expands each row once per set and combines the
+    counts inside each task, so only partial counts are shuffled.
+    """
+    keys = cleaned.select(
+        F.col("nr_mes_referencia"),
+        lenient_int("nr_ano_referencia").alias("nr_ano_referencia"),
+        "nm_empresa",
+        "nm_pais",
+        joined_label("nm_municipio_origem", "nm_municipio_destino").alias("rota"),
+    )
+    names = keys.columns
+    return keys.groupingSets([[c] for c in names], *names).agg(
+        F.count(F.lit(1)).alias("len"), *[F.grouping(c).alias(f"_g_{c}") for c in names]
+    )
+
+
+def charts_from_counts(counts: DataFrame, k: int = 10) -> dict[str, DataFrame]:
+    """The five chart datasets from ``chart_counts``."""
+    def of(key: str) -> DataFrame:
+        return counts.where(F.col(f"_g_{key}") == 0).select(key, "len")
+
+    return {
+        "flights_per_month": of("nr_mes_referencia").orderBy(F.asc_nulls_first("nr_mes_referencia")),
+        "flights_per_year": of("nr_ano_referencia").orderBy(F.asc_nulls_first("nr_ano_referencia")),
+        "top_carriers": top_k(of("nm_empresa"), "len", "nm_empresa", k),
+        "top_countries": top_k(of("nm_pais"), "len", "nm_pais", k),
+        "top_routes": top_k(of("rota"), "len", "rota", k),
+    }
+
+
 def write_all(cleaned: DataFrame, folder: str) -> None:
-    """Write the five chart datasets as small Parquet folders under ``folder``."""
-    for name, build in CHARTS.items():
-        build(cleaned).coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
+    """Write the five chart datasets as small Parquet folders under ``folder``.
+
+    The cleaned rows are scanned once; the small grouped counts are
+    checkpointed and each chart is cut from them.
+    """
+    counts = chart_counts(cleaned).checkpoint(eager=True)
+    for name, chart in charts_from_counts(counts).items():
+        chart.coalesce(1).write.mode("overwrite").parquet(f"{folder}/{name}")
 
 
 def _cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -88,3 +88,11 @@ FROM ({CLEANED_FLIGHTS_SQL}) cleaned
 
 # Reference SQL: the freshly created silver table (no rows, 25 typed columns).
 EMPTY_SILVER_TABLE_SQL = f"SELECT * FROM ({SILVER_FLIGHTS_SQL}) s WHERE false"
+
+
+def copy_silver_to_database(spark: SparkSession, cleaned: DataFrame, url: str, table: str = SILVER_NAME, **options) -> None:
+    """Copy the 25 silver columns of every cleaned row into an external database
+    table, emptying it first; each stored partition is sent in bulk batches."""
+    from aerolayer.sources.jdbc import jdbc_bulk_load
+
+    jdbc_bulk_load(conform_silver(cleaned), url, table, **options)
