@@ -9,12 +9,13 @@ the old contents.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from aerolayer.functions.parsing import lenient_double, lenient_int
 from aerolayer.operators.cleaning import cast_by_name
 from aerolayer.plans.layout import SILVER_COLUMNS, SILVER_NAMESPACE, SILVER_SCHEMA, SILVER_TABLE
-from aerolayer.plans.processing import CLEANED_FLIGHTS_SQL, cleaned_flights
+from aerolayer.plans.processing import CLEANED_FLIGHTS_SQL, cleaned_flights, read_cleaned
 from aerolayer.sources.tables import ensure_namespace, ensure_table, swap_table_contents
 from aerolayer.sources.workspace import Workspace
 
@@ -41,17 +42,24 @@ def create_silver_table(spark: SparkSession, ws: Workspace) -> str:
 
 
 def load_silver_full_refresh(spark: SparkSession, cleaned: DataFrame, ws: Workspace) -> DataFrame:
-    """Replace the silver table's contents with every cleaned row.
-
-    ``cleaned`` is normally the cleaned store read back (``read_cleaned``).
-    When it has no input files the old contents are kept.  Returns the table.
-    """
+    """Replace the silver table's contents with every cleaned row; returns the table."""
     name = create_silver_table(spark, ws)
-    if cleaned.inputFiles():
-        swap_table_contents(spark, name, conform_silver(cleaned), ws.table_versions(SILVER_NAMESPACE, SILVER_TABLE))
+    swap_table_contents(spark, name, conform_silver(cleaned), ws.table_versions(SILVER_NAMESPACE, SILVER_TABLE))
     return spark.table(name)
 
 
+def load_silver_from_store(spark: SparkSession, cleaned_folder: str, ws: Workspace) -> DataFrame:
+    """Fully refresh silver from the cleaned store; with no files there, keep the old contents."""
+    try:
+        stored = read_cleaned(spark, cleaned_folder)
+        has_files = bool(stored.inputFiles())
+    except AnalysisException:
+        has_files = False
+    if not has_files:
+        return spark.table(create_silver_table(spark, ws))
+    return load_silver_full_refresh(spark, stored, ws)
+
+
 def silver_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Silver rows of the landed table, computed lazily (nothing is written)."""
     return conform_silver(cleaned_flights(spark, sf_dir))
