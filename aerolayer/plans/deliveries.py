@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from aerolayer.functions.parsing import iso_date_or_null
 from aerolayer.plans.processing import CLEANED_FLIGHTS_SQL
-from aerolayer.plans.staging import STAGED_FLIGHTS_SQL
 from aerolayer.sources.files import read_parquet_table
 
 

@@ -58,3 +58,73 @@ SELECT id_empresa, COUNT(*) AS registros FROM ({STAGED_FLIGHTS_SQL}) s
 WHERE id_empresa NOT IN (SELECT id_empresa FROM empresas_aereas WHERE id_empresa IS NOT NULL)
 GROUP BY id_empresa
 """
+
+
+def carrier_name_mismatches(staged: DataFrame, carriers: DataFrame) -> DataFrame:
+    """Staged carrier names that differ from the register's name valid on the flight date.
+
+    One row per (id_empresa, nm_empresa, nome_registro, motivo) with the staged
+    row count: ``grafia`` when only case or surrounding spaces differ,
+    ``nome_diferente`` when the names differ otherwise, ``fora_de_vigencia``
+    when the register knows the carrier but no name period covers the date.
+    Carriers missing from the register are left to ``orphan_carrier_ids``.
+
+    Staged rows are first counted per (carrier, name, date); only those counts
+    meet the register in the range join, and name periods never overlap, so
+    each count matches at most one period.
+    """
+    used = staged.groupBy("id_empresa", "nm_empresa", "dt_referencia").agg(F.count(F.lit(1)).alias("registros"))
+    periods = carriers.select(
+        F.col("id_empresa").cast("bigint").alias("_id"),
+        F.col("nm_empresa").alias("nome_registro"),
+        F.col("dt_inicio_vigencia").alias("_inicio"),
+        F.col("dt_fim_vigencia").alias("_fim"),
+    )
+    valid_on_date = (
+        (used["id_empresa"].cast("bigint") == periods["_id"])
+        & (used["dt_referencia"] >= periods["_inicio"])
+        & (periods["_fim"].isNull() | (used["dt_referencia"] <= periods["_fim"]))
+    )
+    known = carriers.select(F.col("id_empresa").cast("bigint").alias("_known")).distinct()
+    matched = (
+        used.join(known, used["id_empresa"].cast("bigint") == known["_known"], "left_semi")
+        .join(periods, valid_on_date, "left")
+    )
+    def norm(c):
+        return F.upper(F.trim(c))
+
+    reason = (
+        F.when(F.col("nome_registro").isNull(), F.lit("fora_de_vigencia"))
+        .when(F.col("nm_empresa").eqNullSafe(F.col("nome_registro")), F.lit(None))
+        .when(norm(F.col("nm_empresa")) == norm(F.col("nome_registro")), F.lit("grafia"))
+        .otherwise(F.lit("nome_diferente"))
+    )
+    flagged = matched.withColumn("motivo", reason).where(F.col("motivo").isNotNull())
+    return flagged.groupBy("id_empresa", "nm_empresa", "nome_registro", "motivo").agg(
+        F.sum("registros").cast("long").alias("registros")
+    )
+
+
+def carrier_name_mismatches_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return carrier_name_mismatches(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "empresas_aereas"))
+
+
+# Reference SQL (DuckDB over the landed tables).
+CARRIER_NAME_MISMATCHES_SQL = f"""
+WITH used AS (
+  SELECT id_empresa, nm_empresa, dt_referencia, COUNT(*) AS registros FROM ({STAGED_FLIGHTS_SQL}) s GROUP BY ALL
+), matched AS (
+  SELECT u.*, e.nm_empresa AS nome_registro FROM used u
+  LEFT JOIN empresas_aereas e ON u.id_empresa = e.id_empresa AND u.dt_referencia >= e.dt_inicio_vigencia
+    AND (e.dt_fim_vigencia IS NULL OR u.dt_referencia <= e.dt_fim_vigencia)
+  WHERE u.id_empresa IN (SELECT id_empresa FROM empresas_aereas)
+), flagged AS (
+  SELECT *, CASE WHEN nome_registro IS NULL THEN 'fora_de_vigencia'
+                 WHEN nm_empresa IS NOT DISTINCT FROM nome_registro THEN NULL
+                 WHEN upper(trim(nm_empresa)) = upper(trim(nome_registro)) THEN 'grafia'
+                 ELSE 'nome_diferente' END AS motivo
+  FROM matched
+)
+SELECT id_empresa, nm_empresa, nome_registro, motivo, CAST(SUM(registros) AS BIGINT) AS registros
+FROM flagged WHERE motivo IS NOT NULL GROUP BY ALL
+"""

@@ -44,3 +44,34 @@ def test_summary_has_31_checks_and_flags_failures(spark):
     assert summary[("staging", "negative_passengers", None)] == (1, False)
     assert summary[("route_mart", "relationships", "id_aerodromo_origem")] == (0, True)
     assert summary[("route_mart", "valid_routes", None)] == (0, True)
+
+
+def test_carrier_names_against_register_periods(spark):
+    from datetime import date
+
+    from aerolayer.plans.registers import carrier_name_mismatches
+
+    staged = spark.createDataFrame(
+        [
+            (1, "ALFA", date(2020, 1, 1)),
+            (1, "alfa ", date(2020, 1, 2)),
+            (1, "ALFA", date(2021, 6, 1)),
+            (1, "BETA", date(2022, 1, 1)),
+            (1, None, date(2022, 1, 1)),
+            (1, "ALFA", date(2019, 1, 1)),
+            (2, "GAMA", date(2020, 1, 1)),
+        ],
+        "id_empresa int, nm_empresa string, dt_referencia date",
+    )
+    # Made-up register: carrier 1 renamed from ALFA to BETA on 2021-01-01; carrier 2 unknown.
+    register = spark.createDataFrame(
+        [(1, "ALFA", date(2020, 1, 1), date(2020, 12, 31)), (1, "BETA", date(2021, 1, 1), None)],
+        "id_empresa bigint, nm_empresa string, dt_inicio_vigencia date, dt_fim_vigencia date",
+    )
+    got = sorted(((r[1], r[2], r[3], r[4]) for r in carrier_name_mismatches(staged, register).collect()), key=str)
+    assert got == sorted([
+        ("alfa ", "ALFA", "grafia", 1),
+        ("ALFA", "BETA", "nome_diferente", 1),
+        (None, "BETA", "nome_diferente", 1),
+        ("ALFA", None, "fora_de_vigencia", 1),
+    ], key=str)
