@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,16 +35,35 @@ def run_stamp(run_ts: datetime) -> tuple[Column, Column]:
     return ts.alias("run_ts"), F.to_date(ts).alias("run_date")
 
 
-def profile_wide(df: DataFrame, run_ts: datetime, numeric: list[str] | None = None) -> DataFrame:
-    """One row: ``total_rows``, ``{c}_nulls`` per column, ``{n}_mean`` and
-    ``{n}_stddev`` (sample) per numeric column, ``run_ts`` and ``run_date``."""
+def profile_exprs(df: DataFrame, numeric: list[str] | None = None) -> list[Column]:
+    """Aggregates of the profile: ``total_rows``, ``{c}_nulls`` per column, and
+    ``{n}_mean`` and ``{n}_stddev`` (sample) per numeric column."""
     numeric = numeric_columns(df) if numeric is None else numeric
     exprs = [F.count(F.lit(1)).alias("total_rows")]
     exprs += [F.count_if(F.col(c).isNull()).alias(f"{c}_nulls") for c in df.columns]
     exprs += [_mean(df, c).alias(f"{c}_mean") for c in numeric]
     exprs += [F.stddev_samp(F.col(c)).cast("double").alias(f"{c}_stddev") for c in numeric]
+    return exprs
+
+
+def profile_wide(df: DataFrame, run_ts: datetime, numeric: list[str] | None = None) -> DataFrame:
+    """One row: the profile aggregates, ``run_ts`` and ``run_date``."""
+    ts, date = run_stamp(run_ts)
+    return df.agg(*profile_exprs(df, numeric)).select("*", ts, date)
+
+
+def observed_profile(df: DataFrame, observation: Observation, run_ts: datetime, numeric: list[str] | None = None) -> DataFrame:
+    """The wide profile row from an ``Observation`` of ``profile_exprs``.
+
+    Call after the action that carried the observation has finished; the one
+    row of values is turned back into a DataFrame with the profile's schema.
+    """
+    spark = df.sparkSession
+    schema = df.agg(*profile_exprs(df, numeric)).schema
+    values = observation.get
+    row = spark.createDataFrame([tuple(values.get(f.name) for f in schema.fields)], schema)
     ts, date = run_stamp(run_ts)
-    return df.agg(*exprs).select("*", ts, date)
+    return row.select("*", ts, date)
 
 
 def profile_long(wide: DataFrame, columns: list[str], numeric: list[str]) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from aerolayer.functions.parsing import (
@@ -24,7 +24,14 @@ from aerolayer.functions.parsing import (
     strict_int,
 )
 from aerolayer.operators.cleaning import cast_by_name, copy_columns, drop_rows_missing
-from aerolayer.operators.profiling import append_history, numeric_columns, profile_long, profile_wide
+from aerolayer.operators.profiling import (
+    append_history,
+    numeric_columns,
+    observed_profile,
+    profile_exprs,
+    profile_long,
+    profile_wide,
+)
 from aerolayer.plans.layout import (
     ALIAS_COPIES,
     CLEANED_COLUMNS,
@@ -104,14 +111,17 @@ def process_raw_flights(
 ) -> DataFrame:
     """Clean raw lines, store them by date, append the profile and write the charts.
 
-    Returns the cleaned store as read back from ``cleaned_folder``.  A value
-    that fails a strict cast aborts the write before the profile and charts.
+    Returns the cleaned store as read back from ``cleaned_folder``.  The
+    profile is computed while the store is written (one pass); a value that
+    fails a strict cast aborts the write before the profile and charts.
     """
     spark = raw.sparkSession
-    write_date_partitioned(clean_flights(apply_scan_types(raw)), cleaned_folder)
+    cleaned = clean_flights(apply_scan_types(raw))
+    numeric = numeric_columns(cleaned)
+    observation = Observation("profile")
+    write_date_partitioned(cleaned, cleaned_folder, observe=(observation, profile_exprs(cleaned, numeric)))
+    append_history(observed_profile(cleaned, observation, run_ts, numeric), profile_folder)
     stored = read_cleaned(spark, cleaned_folder)
-    numeric = numeric_columns(stored)
-    append_history(profile_wide(stored, run_ts, numeric), profile_folder)
     from aerolayer.plans import charts
 
     charts.write_all(stored, charts_folder)

@@ -75,14 +75,21 @@ def write_delimited_files(rows: DataFrame, folder: str, file_key: str, mode: str
     )
 
 
-def write_date_partitioned(rows: DataFrame, folder: str, key: str = "dt_referencia") -> None:
+def write_date_partitioned(rows: DataFrame, folder: str, key: str = "dt_referencia", observe=None) -> None:
     """Write zstd Parquet with one sub-folder per ``key`` value, replacing the folder.
 
     NULL keys get their own sub-folder.  Rows are rebalanced on the key so a
     busy date is split across several files instead of one long task.
+    ``observe`` = (Observation, aggregate columns) computes those aggregates
+    over the written rows in the same pass; they are taken after the shuffle,
+    in the writing tasks, whose retries are counted once.
     """
+    balanced = rows.hint("rebalance", key)
+    if observe is not None:
+        observation, exprs = observe
+        balanced = balanced.observe(observation, *exprs)
     (
-        rows.hint("rebalance", key)
+        balanced
         .write.mode("overwrite")
         .option("compression", "zstd")
         .partitionBy(key)

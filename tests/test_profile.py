@@ -51,3 +51,22 @@ def test_profile_matches_duckdb_statistics(spark):
         assert row["total_rows"] == total and row["null_count"] == nulls
         assert math.isclose(row["mean"], mean, rel_tol=1e-9) and math.isclose(row["stddev"], std, rel_tol=1e-9)
     assert got["nm_empresa"]["mean"] is None
+
+
+def test_profile_observed_while_writing_equals_profile_of_the_store(workspace_session):
+    from aerolayer.plans.processing import process_raw_flights, read_cleaned
+    from aerolayer.sources.files import read_parquet_table
+
+    spark = workspace_session
+    folder = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    raw = read_parquet_table(spark, os.path.join(data_dir(), "odd"), "voos_brutos")
+    process_raw_flights(raw, folder + "/store", folder + "/history", folder + "/charts", RUN)
+    history = spark.read.parquet(folder + "/history").first().asDict()
+    recomputed = {r["column_name"]: r for r in profile_cleaned_flights(read_cleaned(spark, folder + "/store"), RUN).collect()}
+    assert history["total_rows"] == recomputed["id_basica"]["total_rows"]
+    for name, row in recomputed.items():
+        assert history[f"{name}_nulls"] == row["null_count"]
+        if row["mean"] is not None:
+            assert math.isclose(history[f"{name}_mean"], row["mean"], rel_tol=1e-12)
+            assert math.isclose(history[f"{name}_stddev"], row["stddev"], rel_tol=1e-9)
+    assert history["run_ts"] == RUN
