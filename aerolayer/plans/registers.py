@@ -128,3 +128,58 @@ WITH used AS (
 SELECT id_empresa, nm_empresa, nome_registro, motivo, CAST(SUM(registros) AS BIGINT) AS registros
 FROM flagged WHERE motivo IS NOT NULL GROUP BY ALL
 """
+
+
+# Mean Earth radius in kilometres, for great-circle distances.
+EARTH_RADIUS_KM = 6371.0088
+# Relative gap between reported and great-circle distance above which a route is listed.
+DISTANCE_TOLERANCE = 0.25
+
+
+def great_circle_km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Column) -> F.Column:
+    """Haversine distance in kilometres between two points given in degrees."""
+    p1, p2 = F.radians(lat1), F.radians(lat2)
+    dlat, dlon = p2 - p1, F.radians(lon2) - F.radians(lon1)
+    h = F.pow(F.sin(dlat / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dlon / 2), 2)
+    return F.lit(2 * EARTH_RADIUS_KM) * F.asin(F.sqrt(h))
+
+
+def route_distance_outliers(staged: DataFrame, airports: DataFrame, tolerance: float = DISTANCE_TOLERANCE) -> DataFrame:
+    """Directed airport pairs whose mean reported distance is far from the great-circle distance.
+
+    Staged rows on known routes (both ids non-zero) are first reduced to one
+    row per pair with an exact decimal distance sum; only those pairs meet
+    the airport register (twice, once per side).  Pairs whose airports lack
+    coordinates are skipped.  Output: the pair, ``registros``, the mean
+    reported distance (rounded, halves away from zero), the great-circle
+    distance and the relative gap in percent (both rounded to 2 places).
+    """
+    from aerolayer.functions.exact import exact_sum, round_half_away_div
+    from aerolayer.plans.marts import valid_routes
+
+    pairs = valid_routes(staged).groupBy("id_aerodromo_origem", "id_aerodromo_destino").agg(
+        F.count(F.lit(1)).alias("registros"), exact_sum("distancia_km").alias("_soma")
+    )
+    located = airports.where(F.col("nr_latitude").isNotNull() & F.col("nr_longitude").isNotNull())
+    origin = located.select(F.col("id_aerodromo").alias("_o"), F.col("nr_latitude").alias("_lat_o"), F.col("nr_longitude").alias("_lon_o"))
+    dest = located.select(F.col("id_aerodromo").alias("_d"), F.col("nr_latitude").alias("_lat_d"), F.col("nr_longitude").alias("_lon_d"))
+    joined = (
+        pairs.join(origin, pairs["id_aerodromo_origem"].cast("bigint") == origin["_o"])
+        .join(dest, pairs["id_aerodromo_destino"].cast("bigint") == dest["_d"])
+        .withColumn("_geo", great_circle_km(F.col("_lat_o"), F.col("_lon_o"), F.col("_lat_d"), F.col("_lon_d")))
+        .withColumn("_mean", F.col("_soma").cast("double") / F.col("registros"))
+    )
+    gap = (F.col("_mean") - F.col("_geo")) / F.col("_geo")
+    flagged = joined.where((F.col("_geo") > 0) & (F.abs(gap) > F.lit(tolerance)))
+    return flagged.select(
+        "id_aerodromo_origem",
+        "id_aerodromo_destino",
+        "registros",
+        round_half_away_div(F.col("_soma"), F.col("registros"), 2).alias("media_distancia_km"),
+        F.round(F.col("_geo"), 2).alias("distancia_geodesica_km"),
+        F.round(gap * 100, 2).alias("desvio_pct"),
+    )
+
+
+def route_distance_outliers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return route_distance_outliers(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "aerodromos"))

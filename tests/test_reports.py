@@ -96,3 +96,30 @@ def test_dashboards_weight_rank_and_keep_null_groups(spark):
     assert cargo == sorted([(None, 2020, 50.0), ("A", 2020, 10.0), ("A", 2021, 5.0)], key=str)
     route_mart = spark.createDataFrame([("X", 5), ("Y", 5), (None, 9), ("X", 1)], "nm_municipio_destino string, total_passageiros long")
     assert [tuple(r) for r in top_destination_cities(route_mart, k=2).collect()] == [(None, 9), ("X", 6)]
+
+
+def test_route_distance_outliers_against_a_direct_haversine(spark):
+    import math
+
+    from aerolayer.plans.registers import route_distance_outliers
+
+    raw = raw_frame(spark, [
+        raw_row(id_basica="1", id_aerodromo_origem="101", id_aerodromo_destino="102", km_distancia="111"),
+        raw_row(id_basica="2", id_aerodromo_origem="101", id_aerodromo_destino="102", km_distancia="112"),
+        raw_row(id_basica="3", id_aerodromo_origem="102", id_aerodromo_destino="101", km_distancia="300"),
+        raw_row(id_basica="4", id_aerodromo_origem="101", id_aerodromo_destino="103", km_distancia="5000"),
+        raw_row(id_basica="5", id_aerodromo_origem="0", id_aerodromo_destino="102", km_distancia="1"),
+    ])
+    staged = stage_flights(conform_silver(clean_flights(apply_scan_types(raw))))
+    # Made-up coordinates: 102 lies one degree of latitude north of 101; 103 has none.
+    airports = spark.createDataFrame(
+        [(101, -10.0, -50.0), (102, -9.0, -50.0), (103, None, None)],
+        "id_aerodromo bigint, nr_latitude double, nr_longitude double",
+    )
+    one_degree = 2 * 6371.0088 * math.asin(math.sqrt(math.sin(math.radians(1) / 2) ** 2))
+    got = [tuple(r) for r in route_distance_outliers(staged, airports).collect()]
+    assert len(got) == 1
+    origin, dest, n, mean, geo, gap = got[0]
+    assert (origin, dest, n, mean) == (102, 101, 1, 300.0)
+    assert geo == round(one_degree, 2)
+    assert math.isclose(gap, round((300 - one_degree) / one_degree * 100, 2), abs_tol=0.011)
