@@ -1,8 +1,9 @@
 """Column functions that read numbers and dates out of feed text.
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
-code generation.  Strict readers rely on ANSI casts (Spark's default), which
-raise on text that is not a number; lenient readers use ``try_cast``.
+code generation.  Strict readers fail the job on non-NULL text that is not a
+number (``try_cast`` plus ``raise_error``, so this holds whatever the
+session's ANSI setting); lenient readers turn such text into NULL.
 """
 
 from __future__ import annotations
@@ -27,24 +28,35 @@ def first_comma_to_dot(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), r"^([^,]*),", "$1.")
 
 
-def decimal_comma_to_double(c: ColumnOrName) -> Column:
+def strictly(text: Column, type_name: str, what: str) -> Column:
+    """``text`` cast to ``type_name``; non-NULL text that does not cast fails the job."""
+    value = text.try_cast(type_name)
+    failure = F.raise_error(F.concat(F.lit(f"{what}: not a valid {type_name}: '"), text, F.lit("'")))
+    return F.when(text.isNull(), F.lit(None).cast(type_name)).otherwise(F.coalesce(value, failure.cast(type_name)))
+
+
+def _name(c: ColumnOrName) -> str:
+    return c if isinstance(c, str) else "value"
+
+
+def decimal_comma_to_double(c: ColumnOrName, name: str | None = None) -> Column:
     """Read a number written with a decimal comma or dot; other text raises."""
-    return first_comma_to_dot(c).cast("double")
+    return strictly(first_comma_to_dot(c), "double", name or _name(c))
 
 
-def decimal_comma_to_truncated_int(c: ColumnOrName) -> Column:
+def decimal_comma_to_truncated_int(c: ColumnOrName, name: str | None = None) -> Column:
     """Read a decimal-comma number and truncate it toward zero ('2,9' -> 2)."""
-    return decimal_comma_to_double(c).cast("int")
+    return decimal_comma_to_double(c, name).cast("int")
 
 
-def strict_int(c: ColumnOrName) -> Column:
+def strict_int(c: ColumnOrName, name: str | None = None) -> Column:
     """Whole-number text to int; text that is not a whole number raises."""
-    return _col(c).cast("int")
+    return strictly(_col(c), "int", name or _name(c))
 
 
-def strict_double(c: ColumnOrName) -> Column:
+def strict_double(c: ColumnOrName, name: str | None = None) -> Column:
     """Dot-decimal text to double; text that is not a number raises."""
-    return _col(c).cast("double")
+    return strictly(_col(c), "double", name or _name(c))
 
 
 def lenient_int(c: ColumnOrName) -> Column:

@@ -54,24 +54,24 @@ def apply_scan_types(raw: DataFrame) -> DataFrame:
 
     A non-empty typed value that is not a valid number fails the job.
     """
-    readers = {c: (lambda name: strict_int(empty_to_null(name))) for c in SCAN_INT_COLUMNS}
-    readers |= {c: (lambda name: strict_double(empty_to_null(name))) for c in SCAN_DOUBLE_COLUMNS}
+    readers = {c: (lambda name: strict_int(empty_to_null(name), name)) for c in SCAN_INT_COLUMNS}
+    readers |= {c: (lambda name: strict_double(empty_to_null(name), name)) for c in SCAN_DOUBLE_COLUMNS}
     return cast_by_name(raw, readers)
 
 
 def parse_decimal_comma_measures(df: DataFrame) -> DataFrame:
     """Read the eight decimal-comma measures as doubles ('1489,90' -> 1489.9)."""
-    return cast_by_name(df, {c: (lambda name: decimal_comma_to_double(empty_to_null(name))) for c in DECIMAL_COMMA_COLUMNS})
+    return cast_by_name(df, {c: (lambda name: decimal_comma_to_double(empty_to_null(name), name)) for c in DECIMAL_COMMA_COLUMNS})
 
 
 def parse_departures(df: DataFrame) -> DataFrame:
     """Read the departures text as a whole number truncated toward zero ('2,9' -> 2)."""
-    return cast_by_name(df, {DEPARTURES_COLUMN: lambda name: decimal_comma_to_truncated_int(empty_to_null(name))})
+    return cast_by_name(df, {DEPARTURES_COLUMN: lambda name: decimal_comma_to_truncated_int(empty_to_null(name), name)})
 
 
 def cast_keys_strictly(df: DataFrame) -> DataFrame:
     """Carrier and airport id texts to int; non-integer text fails the job."""
-    return cast_by_name(df, {c: (lambda name: strict_int(empty_to_null(name))) for c in STRICT_INT_KEY_COLUMNS})
+    return cast_by_name(df, {c: (lambda name: strict_int(empty_to_null(name), name)) for c in STRICT_INT_KEY_COLUMNS})
 
 
 def parse_flight_date(df: DataFrame) -> DataFrame:
@@ -163,7 +163,7 @@ def count_text_to_int_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raw.select(
         "id_basica",
         DEPARTURES_COLUMN,
-        decimal_comma_to_truncated_int(empty_to_null(DEPARTURES_COLUMN)).alias("quantidade"),
+        decimal_comma_to_truncated_int(empty_to_null(DEPARTURES_COLUMN), DEPARTURES_COLUMN).alias("quantidade"),
     )
 
 

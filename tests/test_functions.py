@@ -98,3 +98,14 @@ def test_round_half_away_div(spark, num, den, expected):
 def test_bround_rounds_half_to_even(spark):
     df = one_column(spark, [2.5, 3.5, -2.5, 2.7], "double")
     assert [r[0] for r in df.select(F.bround("x", 0).cast("int")).collect()] == [2, 4, -2, 3]
+
+
+def test_strict_readers_fail_without_ansi_mode(spark):
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        for frame in (one_column(spark, ["12a"]).select(strict_int("x")), one_column(spark, ["1.234,5"]).select(decimal_comma_to_double("x"))):
+            with pytest.raises(Exception, match="not a valid"):
+                frame.collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
