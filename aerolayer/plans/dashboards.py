@@ -45,14 +45,17 @@ def top_carrier_cargo_by_year(carrier_mart: DataFrame, k: int = 10) -> DataFrame
 
 
 def top_carriers_by_distance_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 carrier names with the longest weighted mean distance, over the landed table."""
     return top_carriers_by_distance(carrier_quarter_mart(staged_flights(spark, sf_dir)))
 
 
 def top_destination_cities_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 10 destination cities with the most passengers on valid routes, over the landed table."""
     return top_destination_cities(route_year_mart(staged_flights(spark, sf_dir)))
 
 
 def top_carrier_cargo_by_year_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Yearly cargo of the 10 carrier names with the most cargo, over the landed table."""
     return top_carrier_cargo_by_year(carrier_quarter_mart(staged_flights(spark, sf_dir)))
 
 

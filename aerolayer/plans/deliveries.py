@@ -78,14 +78,17 @@ def reordered_header_files(manifest: DataFrame) -> DataFrame:
 
 
 def file_row_reconciliation_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per-file line counts of the landed tables."""
     return file_row_reconciliation(read_parquet_table(spark, sf_dir, "voos_brutos"), read_parquet_table(spark, sf_dir, "arquivos_recebidos"))
 
 
 def late_rows_by_file_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Late lines per delivered file of the landed tables."""
     return late_rows_by_file(read_parquet_table(spark, sf_dir, "voos_brutos"), read_parquet_table(spark, sf_dir, "arquivos_recebidos"))
 
 
 def reordered_header_files_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Delivered files whose header differs from the earliest file's."""
     return reordered_header_files(read_parquet_table(spark, sf_dir, "arquivos_recebidos"))
 
 

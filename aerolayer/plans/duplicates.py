@@ -50,14 +50,17 @@ def approx_top_routes(cleaned: DataFrame, k: int = 10, capacity: int = ROUTE_SKE
 
 
 def check_unique_flight_id_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Flight ids held by more than one staged row."""
     return check_unique_flight_id(staged_flights(spark, sf_dir))
 
 
 def approx_distinct_flights_per_year_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Records and estimated distinct flight ids per year."""
     return approx_distinct_flights_per_year(cleaned_flights(spark, sf_dir))
 
 
 def approx_top_routes_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Estimated 10 most frequent directed city pairs."""
     return approx_top_routes(cleaned_flights(spark, sf_dir))
 
 

@@ -43,6 +43,7 @@ def quarantine_rejected_rows(spark: SparkSession, raw: DataFrame, ws: Workspace)
 
 
 def rejected_rows_report_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quarantine the landed lines that never reach staging."""
     return quarantine_rejected_rows(spark, read_parquet_table(spark, sf_dir, "voos_brutos"), Workspace.from_session(spark))
 
 

@@ -33,10 +33,12 @@ def orphan_carrier_ids(staged: DataFrame, carriers: DataFrame) -> DataFrame:
 
 
 def orphan_airport_ids_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged airport ids missing from the airport register."""
     return orphan_airport_ids(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "aerodromos"))
 
 
 def orphan_carrier_ids_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged carrier ids missing from the carrier register."""
     return orphan_carrier_ids(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "empresas_aereas"))
 
 
@@ -106,6 +108,7 @@ def carrier_name_mismatches(staged: DataFrame, carriers: DataFrame) -> DataFrame
 
 
 def carrier_name_mismatches_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Staged carrier names against the register's valid names."""
     return carrier_name_mismatches(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "empresas_aereas"))
 
 
@@ -182,4 +185,5 @@ def route_distance_outliers(staged: DataFrame, airports: DataFrame, tolerance: f
 
 
 def route_distance_outliers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Routes whose reported distance is far from the great-circle distance."""
     return route_distance_outliers(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "aerodromos"))
