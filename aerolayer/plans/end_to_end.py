@@ -86,9 +86,9 @@ def run_checks(spark: SparkSession, ws: Workspace, layers: Layers, run_ts: datet
         "checks", "failed_checks", (F.col("failed_checks") == 0).alias("passed"),
     )
     ensure_table(spark, RUNS_NAME, RUNS_SCHEMA)
-    verdict.write.insertInto(RUNS_NAME)
-    failed = summary.where(~F.col("passed")).limit(1).count()
-    return RunResult(summary, failed == 0)
+    row = verdict.checkpoint(eager=True)
+    row.write.insertInto(RUNS_NAME)
+    return RunResult(summary, bool(row.first()["passed"]))
 
 
 def run_flights_end_to_end(spark: SparkSession, raw: DataFrame, ws: Workspace, run_ts: datetime) -> RunResult:

@@ -17,14 +17,6 @@ def read_parquet_table(spark: SparkSession, folder: str, name: str) -> DataFrame
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def read_text_header(spark: SparkSession, path: str) -> list[str]:
-    """Column names from the first line of one delimited text file."""
-    first = spark.read.option("header", False).csv(path).limit(1).collect()
-    if not first:
-        raise ValueError(f"no header line in {path}")
-    return [v for v in first[0]]
-
-
 def scan_delimited_folder(spark: SparkSession, folder: str, columns: list[str] | tuple[str, ...]) -> DataFrame:
     """Read every comma-separated file under ``folder`` as one all-text table.
 
