@@ -2,13 +2,14 @@
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation.  Strict readers fail the job on non-NULL text that is not a
-number (``try_cast`` plus ``raise_error``, so this holds whatever the
-session's ANSI setting); lenient readers turn such text into NULL.
+number: under ANSI mode (Spark's default) a plain cast already does, and
+when a session turns ANSI off they add an explicit check (``try_cast`` plus
+``raise_error``).  Lenient readers turn such text into NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -28,8 +29,15 @@ def first_comma_to_dot(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), r"^([^,]*),", "$1.")
 
 
+def _ansi_session() -> bool:
+    spark = SparkSession.getActiveSession()
+    return spark is None or spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
+
+
 def strictly(text: Column, type_name: str, what: str) -> Column:
     """``text`` cast to ``type_name``; non-NULL text that does not cast fails the job."""
+    if _ansi_session():
+        return text.cast(type_name)
     value = text.try_cast(type_name)
     failure = F.raise_error(F.concat(F.lit(f"{what}: not a valid {type_name}: '"), text, F.lit("'")))
     return F.when(text.isNull(), F.lit(None).cast(type_name)).otherwise(F.coalesce(value, failure.cast(type_name)))
