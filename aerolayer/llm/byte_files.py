@@ -12,12 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def write_units(units: DataFrame, column: str, folder: str, separator: str, units_per_file: int = 0) -> None:
+def write_units(
+    units: DataFrame,
+    column: str,
+    folder: str,
+    separator: str,
+    units_per_file: int = 0,
+    compression: str = "none",
+) -> None:
     """Write one file per partition (or per so many units), in row order."""
     (
         units.select(F.col(column).cast("string").alias("value"))
         .write.option("lineSep", separator)
         .option("maxRecordsPerFile", units_per_file)
+        .option("compression", compression)
         .text(folder)
     )
 
