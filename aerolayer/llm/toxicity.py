@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Labelled documents that a model learns from (about), and the longest of them in characters.
-LEARN_ROWS, LEARN_CHARS = 12_000, 20_000
+LEARN_ROWS, LEARN_CHARS = 6_000, 20_000
 #: A term is toxic from so many different neighbours in toxic texts, and this ratio of its rates.
 LEAST_NEIGHBOURS, LEAST_RATIO = 5, 8.0
 STEM_LETTERS = (4, 5)
@@ -50,6 +50,8 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> dict[str, float]:
     A term counts once for each different word before it, so passages that
     many documents copy from one another add no weight.
     """
+    often = Counter(t for x, y in zip(texts, toxic) if y for w in set(_WORD.findall(x.lower())) for t in _terms(w))
+    often = {t for t, n in often.items() if n >= LEAST_NEIGHBOURS}
     seen: tuple[dict[str, set[int]], ...] = ({}, {})
     for wanted in (1, 0):  # other texts matter only for terms found in toxic ones
         for text, label in zip(texts, toxic):
@@ -58,7 +60,7 @@ def learn_lexicon(texts: list[str], toxic: list[int]) -> dict[str, float]:
             before = ""
             for word in _WORD.findall(text.lower()):
                 for term in _terms(word):
-                    if wanted or len(seen[1].get(term, ())) >= LEAST_NEIGHBOURS:
+                    if term in often and (wanted or len(seen[1].get(term, ())) >= LEAST_NEIGHBOURS):
                         seen[wanted].setdefault(term, set()).add(hash(before))
                 before = word
     size = Counter(toxic)
