@@ -25,6 +25,8 @@ from aerolayer.llm.token_ids import default_tokenizer, text_encoder
 #: Id that ends each document.
 END_ID = 2
 SEQUENCE_TOKENS = 1024
+#: Pieces that a task holds before it passes them on.
+YIELDED_PIECES = 2000
 
 
 def _largest_pair(free: np.ndarray, gap: int) -> tuple[int, int] | None:
@@ -116,8 +118,9 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
         encoder, chunk = text_encoder(tokenizer), TaskContext.get().partitionId()
         seen: Counter[int] = Counter()
         end = np.array([end_id], "<u4").tobytes()
+        names = ["doc_id", "piece", "start", "length", "ids_crc32", "ids", "chunk", "nth"]
+        rows: list[tuple] = []
         for batch in batches:
-            rows = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 ids = encoder.encode(text or "") + end
                 start, stop = 0, (len(ids) // 4 - 1) % size + 1
@@ -128,7 +131,10 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int, end_id: int) -> Dat
                     rows.append((doc_id, piece, start, length, zlib.crc32(part), part, chunk, seen[length]))
                     seen[length] += 1
                     start, stop, piece = stop, stop + size, piece + 1
-            yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32", "ids", "chunk", "nth"])
+                if len(rows) >= YIELDED_PIECES:
+                    yield pd.DataFrame(rows, columns=names)
+                    rows = []
+        yield pd.DataFrame(rows, columns=names)
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInPandas(

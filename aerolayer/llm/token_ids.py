@@ -15,7 +15,7 @@ from functools import lru_cache
 from tokenizers import Tokenizer
 
 #: Pieces kept per Python worker before the cache starts anew.
-CACHE_PIECES = 1_000_000
+CACHE_PIECES = 600_000
 #: A space inside a run of white space, where cutting could part one token.
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 _AFTER_VISIBLE = re.compile(r"(?<=\S)(?= )")
