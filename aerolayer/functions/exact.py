@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Places kept when a double measure is read as a decimal (the feed writes at
-# most two; six leaves room for derived values).
+# Places of the decimals that measures are summed in (the feed writes at most
+# two; six leaves room for derived values).
 MEASURE_SCALE = 6
 MEASURE_DECIMAL = f"decimal(24,{MEASURE_SCALE})"
 _INTEGRAL = "decimal(38,0)"
@@ -24,8 +24,18 @@ def _col(c: Column | str) -> Column:
 
 
 def as_exact_decimal(c: Column | str) -> Column:
-    """A double measure as its decimal value, to six places."""
-    return _col(c).cast(MEASURE_DECIMAL)
+    """A double measure as its decimal value.
+
+    A value with more than six decimal places, or too large for the decimal,
+    fails the job by its column's name, so no digit is ever dropped.
+    """
+    value = _col(c)
+    exact = value.try_cast(MEASURE_DECIMAL)
+    name = c if isinstance(c, str) else "value"
+    failure = F.raise_error(F.concat(F.lit(f"{name}: no exact decimal of six places: "), value.cast("string")))
+    return F.when(value.isNull() | (exact.cast("double") == value.cast("double")), exact).otherwise(
+        failure.cast(MEASURE_DECIMAL)
+    )
 
 
 def exact_sum(c: Column | str) -> Column:

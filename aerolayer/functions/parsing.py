@@ -2,14 +2,13 @@
 
 All of them are built-in Spark expressions, so they stay inside whole-stage
 code generation.  Strict readers fail the job on non-NULL text that is not a
-number: under ANSI mode (Spark's default) a plain cast already does, and
-when a session turns ANSI off they add an explicit check (``try_cast`` plus
-``raise_error``).  Lenient readers turn such text into NULL.
+number, by the same check in every session.  Lenient readers turn such text
+into NULL.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -29,20 +28,29 @@ def first_comma_to_dot(c: ColumnOrName) -> Column:
     return F.regexp_replace(_col(c), r"^([^,]*),", "$1.")
 
 
-def _ansi_session() -> bool:
-    spark = SparkSession.getActiveSession()
-    return spark is None or spark.conf.get("spark.sql.ansi.enabled", "true").lower() == "true"
+# Forms of text that count as numbers; names such as NaN and suffixes such as 1.5f do not.
+NUMBER_FORMS = {
+    "int": r"^[+-]?[0-9]+$",
+    "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$",
+}
 
 
-def strictly(text: Column, type_name: str, what: str) -> Column:
-    """``text`` cast to ``type_name``; non-NULL text that does not cast fails the job."""
-    if _ansi_session():
-        return text.cast(type_name)
-    value = text.try_cast(type_name)
-    failure = F.raise_error(F.concat(F.lit(f"{what}: not a valid {type_name}: '"), text, F.lit("'")))
+def number_or_null(text: Column, type_name: str) -> Column:
+    """``text`` as a number when it has that form and fits the type, else NULL."""
+    return F.when(text.rlike(NUMBER_FORMS[type_name]), text.try_cast(type_name))
+
+
+def _or_fail(value: Column, text: Column, type_name: str, what: str) -> Column:
+    """``value``, or a failed job where it is NULL although ``text`` is not."""
+    failure = F.raise_error(F.concat(F.lit(f"{what}: not a valid {type_name}: '"), text.cast("string"), F.lit("'")))
     return F.when(text.isNull(), F.lit(None).cast(type_name)).otherwise(F.coalesce(value, failure.cast(type_name)))
 
 
+def strictly(text: Column, type_name: str, what: str) -> Column:
+    """``text`` as a number; any other non-NULL text, the empty one too, fails the job."""
+    return _or_fail(number_or_null(text, type_name), text, type_name, what)
+
+
 def _name(c: ColumnOrName) -> str:
     return c if isinstance(c, str) else "value"
 
@@ -54,7 +62,8 @@ def decimal_comma_to_double(c: ColumnOrName, name: str | None = None) -> Column:
 
 def decimal_comma_to_truncated_int(c: ColumnOrName, name: str | None = None) -> Column:
     """Read a decimal-comma number and truncate it toward zero ('2,9' -> 2)."""
-    return decimal_comma_to_double(c, name).cast("int")
+    value = decimal_comma_to_double(c, name)
+    return _or_fail(value.try_cast("int"), value, "int", name or _name(c))
 
 
 def strict_int(c: ColumnOrName, name: str | None = None) -> Column:
@@ -74,7 +83,7 @@ def lenient_int(c: ColumnOrName) -> Column:
 
 def lenient_double(c: ColumnOrName) -> Column:
     """Dot-decimal text to double with no comma repair ('12,5' -> NULL)."""
-    return _col(c).try_cast("double")
+    return number_or_null(_col(c), "double")
 
 
 def iso_date_or_null(c: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from aerolayer.functions.exact import as_exact_decimal
 from aerolayer.operators.ranking import top_k
 from aerolayer.plans.marts import CARRIER_QUARTER_MART_SQL, ROUTE_YEAR_MART_SQL, carrier_quarter_mart, route_year_mart
-from aerolayer.plans.staging import staged_flights
+from aerolayer.plans.staging import staged_flights, stored_flights
 
 
 def top_carriers_by_distance(carrier_mart: DataFrame, k: int = 10) -> DataFrame:
@@ -56,7 +56,8 @@ def top_destination_cities_job(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def top_carrier_cargo_by_year_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Yearly cargo of the 10 carrier names with the most cargo, over the landed table."""
-    return top_carrier_cargo_by_year(carrier_quarter_mart(staged_flights(spark, sf_dir)))
+    mart = carrier_quarter_mart(staged_flights(spark, sf_dir))
+    return top_carrier_cargo_by_year(stored_flights(spark, mart, "carrier-mart"))
 
 
 # Reference SQL (DuckDB over ``voos_brutos``) for the dashboard questions.

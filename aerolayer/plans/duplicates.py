@@ -7,16 +7,14 @@ from pyspark.sql import functions as F
 
 from aerolayer.functions.parsing import joined_label, lenient_int
 from aerolayer.operators.ranking import top_k
-from aerolayer.operators.sketches import frequent_items
 from aerolayer.plans.processing import CLEANED_FLIGHTS_SQL, cleaned_flights
 from aerolayer.plans.staging import STAGED_FLIGHTS_SQL, staged_flights
 
 # Relative standard error of the distinct-id estimate; 0.5% keeps results
 # within 2% (four standard errors).
 DISTINCT_RSD = 0.005
-# Counters per task for the route sketch: the error is at most N / (capacity + 1),
-# here under 0.05% of the rows.
-ROUTE_SKETCH_CAPACITY = 2000
+# City pairs that the route sketch tracks; counts are exact while no more occur.
+ROUTES_TRACKED = 10_000
 
 
 def check_unique_flight_id(staged: DataFrame) -> DataFrame:
@@ -42,10 +40,11 @@ def approx_distinct_flights_per_year(cleaned: DataFrame, rsd: float = DISTINCT_R
     )
 
 
-def approx_top_routes(cleaned: DataFrame, k: int = 10, capacity: int = ROUTE_SKETCH_CAPACITY) -> DataFrame:
-    """Estimated top ``k`` directed city pairs from a Misra-Gries sketch."""
+def approx_top_routes(cleaned: DataFrame, k: int = 10, tracked: int = ROUTES_TRACKED) -> DataFrame:
+    """Estimated top ``k`` directed city pairs, from a sketch that tracks so many at most."""
     routes = cleaned.select(joined_label("nm_municipio_origem", "nm_municipio_destino").alias("rota"))
-    estimates = frequent_items(routes, "rota", capacity).select(F.col("item").alias("rota"), F.col("estimate").alias("len"))
+    found = routes.select(F.explode(F.expr(f"approx_top_k(rota, {k}, {tracked})")).alias("found"))
+    estimates = found.select(F.col("found.item").alias("rota"), F.col("found.count").alias("len"))
     return top_k(estimates, "len", "rota", k)
 
 

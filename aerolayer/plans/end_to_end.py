@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerolayer.plans.checks import QUALITY_SUMMARY_SQL, Layers, quality_summary
-from aerolayer.plans.layout import GOLD_NAMESPACE
+from aerolayer.plans.layout import GOLD_NAMESPACE, RAW_COLUMNS
 from aerolayer.plans.marts import (
     CARRIER_MART_NAME,
     CARRIER_MART_SCHEMA,
@@ -33,7 +33,7 @@ from aerolayer.plans.marts import (
 from aerolayer.plans.processing import cleaned_flights, default_run_stamp, process_raw_flights
 from aerolayer.plans.silver import load_silver_full_refresh
 from aerolayer.plans.staging import publish_staging_view
-from aerolayer.sources.files import read_parquet_table
+from aerolayer.sources.files import read_parquet_table, scan_delimited_folder
 from aerolayer.sources.tables import ensure_namespace, ensure_table, swap_table_contents
 from aerolayer.sources.workspace import Workspace
 
@@ -85,12 +85,22 @@ def run_checks(spark: SparkSession, ws: Workspace, layers: Layers, run_ts: datet
         F.lit(run_ts.strftime("%Y-%m-%d %H:%M:%S.%f")).cast("timestamp_ntz").alias("run_ts"),
         "checks", "failed_checks", (F.col("failed_checks") == 0).alias("passed"),
     )
-    ensure_table(spark, RUNS_NAME, RUNS_SCHEMA)
+    ensure_table(spark, RUNS_NAME, RUNS_SCHEMA, location=ws.path("state", "flight_runs"))
     row = verdict.checkpoint(eager=True)
     row.write.insertInto(RUNS_NAME)
     return RunResult(summary, bool(row.first()["passed"]))
 
 
+def released_table(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
+    """A mart for its readers; refused while the latest run's checks have failed."""
+    ensure_namespace(spark, GOLD_NAMESPACE, ws.namespace_location(GOLD_NAMESPACE))
+    ensure_table(spark, RUNS_NAME, RUNS_SCHEMA, location=ws.path("state", "flight_runs"))
+    latest = spark.table(RUNS_NAME).orderBy(F.desc("run_ts")).first()
+    if latest is None or not latest["passed"]:
+        raise QualityGateFailed(f"{name} is not released: the latest run has not passed its checks")
+    return spark.table(name)
+
+
 def run_flights_end_to_end(spark: SparkSession, raw: DataFrame, ws: Workspace, run_ts: datetime) -> RunResult:
     """The whole flight flow over ``raw`` lines, in order, as one full refresh."""
     stored = process_raw_flights(raw, ws.cleaned, ws.profile_history, ws.path("flights", "charts"), run_ts)
@@ -117,13 +127,17 @@ FLIGHTS_END_TO_END_SQL = QUALITY_SUMMARY_SQL
 
 
 def main(argv: list[str] | None = None) -> int:
-    """Command line: run the flow over a folder of landed tables; exit 1 when a check fails."""
+    """Command line: run the flow over delivered files; exit 1 when a check fails."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
-    parser.add_argument("landed_folder", help="folder holding voos_brutos.parquet")
+    parser.add_argument("landed_folder", help="folder of delivered CSV files, or one holding voos_brutos.parquet")
+    parser.add_argument("--parquet", action="store_true", help="read voos_brutos.parquet instead of CSV files")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.getOrCreate()
     ws = Workspace.from_session(spark)
-    raw = read_parquet_table(spark, args.landed_folder, "voos_brutos")
+    if args.parquet:
+        raw = read_parquet_table(spark, args.landed_folder, "voos_brutos")
+    else:
+        raw = scan_delimited_folder(spark, args.landed_folder, RAW_COLUMNS)
     result = run_flights_end_to_end(spark, raw, ws, default_run_stamp())
     result.summary.orderBy("model", "check_name", "column_name").show(40, truncate=False)
     if not result.passed:

@@ -39,6 +39,7 @@ from aerolayer.plans.layout import (
     DECIMAL_COMMA_COLUMNS,
     DEPARTURES_COLUMN,
     FLIGHT_VIEW_COLUMNS,
+    RAW_COLUMNS,
     REQUIRED_RAW_KEYS,
     SCAN_DOUBLE_COLUMNS,
     SCAN_INT_COLUMNS,
@@ -61,17 +62,17 @@ def apply_scan_types(raw: DataFrame) -> DataFrame:
 
 def parse_decimal_comma_measures(df: DataFrame) -> DataFrame:
     """Read the eight decimal-comma measures as doubles ('1489,90' -> 1489.9)."""
-    return cast_by_name(df, {c: (lambda name: decimal_comma_to_double(empty_to_null(name), name)) for c in DECIMAL_COMMA_COLUMNS})
+    return cast_by_name(df, {c: decimal_comma_to_double for c in DECIMAL_COMMA_COLUMNS})
 
 
 def parse_departures(df: DataFrame) -> DataFrame:
     """Read the departures text as a whole number truncated toward zero ('2,9' -> 2)."""
-    return cast_by_name(df, {DEPARTURES_COLUMN: lambda name: decimal_comma_to_truncated_int(empty_to_null(name), name)})
+    return cast_by_name(df, {DEPARTURES_COLUMN: decimal_comma_to_truncated_int})
 
 
 def cast_keys_strictly(df: DataFrame) -> DataFrame:
     """Carrier and airport id texts to int; non-integer text fails the job."""
-    return cast_by_name(df, {c: (lambda name: strict_int(empty_to_null(name), name)) for c in STRICT_INT_KEY_COLUMNS})
+    return cast_by_name(df, {c: strict_int for c in STRICT_INT_KEY_COLUMNS})
 
 
 def parse_flight_date(df: DataFrame) -> DataFrame:
@@ -115,6 +116,9 @@ def process_raw_flights(
     profile is computed while the store is written (one pass); a value that
     fails a strict cast aborts the write before the profile and charts.
     """
+    if sorted(raw.columns) != sorted(RAW_COLUMNS):
+        differing = sorted(set(raw.columns) ^ set(RAW_COLUMNS))
+        raise ValueError(f"the header differs from the expected one: {', '.join(differing) or 'repeated columns'}")
     spark = raw.sparkSession
     cleaned = clean_flights(apply_scan_types(raw))
     numeric = numeric_columns(cleaned)

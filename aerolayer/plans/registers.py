@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerolayer.plans.staging import STAGED_FLIGHTS_SQL, staged_flights
+from aerolayer.plans.silver import silver_flights
+from aerolayer.plans.staging import STAGED_FLIGHTS_SQL, stage_flights, staged_flights
 from aerolayer.sources.files import read_parquet_table
 
 
@@ -150,6 +151,9 @@ def great_circle_km(lat1: F.Column, lon1: F.Column, lat2: F.Column, lon2: F.Colu
 def route_distance_outliers(staged: DataFrame, airports: DataFrame, tolerance: float = DISTANCE_TOLERANCE) -> DataFrame:
     """Directed airport pairs whose mean reported distance is far from the great-circle distance.
 
+    ``staged`` also holds ``km_distancia``, which is NULL where no distance was
+    reported; such rows count as records but not towards the mean.
+
     Staged rows on known routes (both ids non-zero) are first reduced to one
     row per pair with an exact decimal distance sum; only those pairs meet
     the airport register (twice, once per side).  Pairs whose airports lack
@@ -161,7 +165,7 @@ def route_distance_outliers(staged: DataFrame, airports: DataFrame, tolerance: f
     from aerolayer.plans.marts import valid_routes
 
     pairs = valid_routes(staged).groupBy("id_aerodromo_origem", "id_aerodromo_destino").agg(
-        F.count(F.lit(1)).alias("registros"), exact_sum("distancia_km").alias("_soma")
+        F.count(F.lit(1)).alias("registros"), exact_sum("km_distancia").alias("_soma"), F.count("km_distancia").alias("_com_distancia")
     )
     located = airports.where(F.col("nr_latitude").isNotNull() & F.col("nr_longitude").isNotNull())
     origin = located.select(F.col("id_aerodromo").alias("_o"), F.col("nr_latitude").alias("_lat_o"), F.col("nr_longitude").alias("_lon_o"))
@@ -170,7 +174,7 @@ def route_distance_outliers(staged: DataFrame, airports: DataFrame, tolerance: f
         pairs.join(origin, pairs["id_aerodromo_origem"].cast("bigint") == origin["_o"])
         .join(dest, pairs["id_aerodromo_destino"].cast("bigint") == dest["_d"])
         .withColumn("_geo", great_circle_km(F.col("_lat_o"), F.col("_lon_o"), F.col("_lat_d"), F.col("_lon_d")))
-        .withColumn("_mean", F.col("_soma").cast("double") / F.col("registros"))
+        .withColumn("_mean", F.try_divide(F.col("_soma").cast("double"), "_com_distancia"))
     )
     gap = (F.col("_mean") - F.col("_geo")) / F.col("_geo")
     flagged = joined.where((F.col("_geo") > 0) & (F.abs(gap) > F.lit(tolerance)))
@@ -178,7 +182,7 @@ def route_distance_outliers(staged: DataFrame, airports: DataFrame, tolerance: f
         "id_aerodromo_origem",
         "id_aerodromo_destino",
         "registros",
-        round_half_away_div(F.col("_soma"), F.col("registros"), 2).alias("media_distancia_km"),
+        round_half_away_div(F.col("_soma"), F.col("_com_distancia"), 2).alias("media_distancia_km"),
         F.round(F.col("_geo"), 2).alias("distancia_geodesica_km"),
         F.round(gap * 100, 2).alias("desvio_pct"),
     )
@@ -186,4 +190,5 @@ def route_distance_outliers(staged: DataFrame, airports: DataFrame, tolerance: f
 
 def route_distance_outliers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Routes whose reported distance is far from the great-circle distance."""
-    return route_distance_outliers(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "aerodromos"))
+    staged = stage_flights(silver_flights(spark, sf_dir), ("km_distancia",))
+    return route_distance_outliers(staged, read_parquet_table(spark, sf_dir, "aerodromos"))

@@ -7,6 +7,8 @@ Spark pushes its filter and projection into the silver scan.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,6 +90,13 @@ def staged_flights(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stage_flights(silver_flights(spark, sf_dir))
 
 
+def stored_flights(spark: SparkSession, rows: DataFrame, name: str) -> DataFrame:
+    """Typed rows written once to the workspace, for jobs that read them several times."""
+    folder = Workspace.from_session(spark).path("state", f"{name}-{uuid.uuid4().hex}")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 def stage_flights_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Refresh silver from the landed table and publish the staging view over it."""
     from aerolayer.plans.processing import cleaned_flights

@@ -29,10 +29,15 @@ def ensure_table(
     name: str,
     schema: T.StructType,
     partition_by: tuple[str, ...] = (),
+    location: str | None = None,
 ) -> None:
-    """Create an empty Parquet table with this schema when it does not exist."""
+    """Create a Parquet table with this schema when it does not exist.
+
+    With a ``location``, rows already stored there belong to the table.
+    """
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({_ddl(schema)}) USING parquet{parts}")
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({_ddl(schema)}) USING parquet{parts}{where}")
 
 
 def new_version_path(versions_root: str) -> str:

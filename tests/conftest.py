@@ -8,11 +8,6 @@ sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 sys.path.insert(0, os.path.dirname(os.path.abspath(__file__)))
 
 
-def data_dir() -> str:
-    """Folder holding sf0.001, sf0.01 and sf0.1 (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"]
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -8,7 +8,7 @@ from aerolayer.plans.marts import carrier_quarter_mart
 from aerolayer.plans.processing import cleaned_flights
 from aerolayer.plans.staging import staged_flights
 from aerolayer.plans.star import Star, top_carrier_per_year
-from conftest import data_dir
+from frames import data_dir
 
 
 def plan_of(df) -> str:

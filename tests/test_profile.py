@@ -8,7 +8,7 @@ from datetime import datetime
 import duckdb
 
 from aerolayer.plans.processing import cleaned_flights, profile_cleaned_flights
-from conftest import data_dir
+from frames import data_dir
 
 RUN = datetime(2024, 5, 6, 7, 8, 9)
 

@@ -109,8 +109,9 @@ def test_route_distance_outliers_against_a_direct_haversine(spark):
         raw_row(id_basica="3", id_aerodromo_origem="102", id_aerodromo_destino="101", km_distancia="300"),
         raw_row(id_basica="4", id_aerodromo_origem="101", id_aerodromo_destino="103", km_distancia="5000"),
         raw_row(id_basica="5", id_aerodromo_origem="0", id_aerodromo_destino="102", km_distancia="1"),
+        *[raw_row(id_basica=str(k), id_aerodromo_origem="101", id_aerodromo_destino="102", km_distancia=None) for k in range(6, 10)],
     ])
-    staged = stage_flights(conform_silver(clean_flights(apply_scan_types(raw))))
+    staged = stage_flights(conform_silver(clean_flights(apply_scan_types(raw))), ("km_distancia",))
     # Made-up coordinates: 102 lies one degree of latitude north of 101; 103 has none.
     airports = spark.createDataFrame(
         [(101, -10.0, -50.0), (102, -9.0, -50.0), (103, None, None)],

@@ -3,10 +3,12 @@
 import os
 from datetime import datetime
 
-from aerolayer.plans.end_to_end import RUNS_NAME, SUMMARY_NAME, run_flights_end_to_end
+import pytest
+
+from aerolayer.plans.end_to_end import RUNS_NAME, SUMMARY_NAME, QualityGateFailed, released_table, run_flights_end_to_end
 from aerolayer.sources.files import read_parquet_table
 from aerolayer.sources.workspace import Workspace
-from conftest import data_dir
+from frames import data_dir
 
 
 def test_rerun_rewrites_tables_and_appends_one_profile_row(workspace_session):
@@ -27,3 +29,16 @@ def test_rerun_rewrites_tables_and_appends_one_profile_row(workspace_session):
         "id_empresa IS NOT NULL AND id_basica IS NOT NULL AND dt_referencia IS NOT NULL").count()
     for chart in ("flights_per_month", "flights_per_year", "top_carriers", "top_countries", "top_routes"):
         assert spark.read.parquet(ws.chart(chart)).count() > 0
+
+
+def test_a_new_session_adds_its_run_to_the_log(workspace_session):
+    spark = workspace_session
+    ws = Workspace.from_session(spark)
+    raw = read_parquet_table(spark, os.path.join(data_dir(), "sf0.001"), "voos_brutos")
+    run_flights_end_to_end(spark, raw, ws, datetime(2024, 1, 1))
+    for name in (RUNS_NAME, SUMMARY_NAME):  # a new session starts with an empty catalog over the same folders
+        spark.sql(f"DROP TABLE {name}")
+    run_flights_end_to_end(spark, raw, ws, datetime(2024, 1, 2))
+    assert spark.table(RUNS_NAME).count() == 2
+    with pytest.raises(QualityGateFailed):
+        released_table(spark, ws, "gold.mart_voos_por_empresa")

@@ -5,29 +5,19 @@ import random
 
 from pyspark.sql import functions as F
 
-from aerolayer.operators.sketches import frequent_items
 from aerolayer.plans.duplicates import approx_distinct_flights_per_year, approx_top_routes
 from aerolayer.plans.processing import cleaned_flights
-from conftest import data_dir
+from frames import data_dir
 
 
-def test_frequent_items_bound_on_skewed_data(spark):
+def test_top_routes_on_skewed_data(spark):
     rng = random.Random(7)
-    # Made-up skewed items: one item holds a third of all rows, plus NULLs and a long tail.
+    # Made-up skewed cities: one pair holds a third of all rows, plus NULLs and a long tail.
     values = ["hot"] * 3000 + [None] * 500 + [f"i{rng.randint(0, 3000)}" for _ in range(5500)] + ["warm"] * 1000
     rng.shuffle(values)
-    df = spark.createDataFrame([(v,) for v in values], "x string").repartition(6)
-    capacity = 50
-    est = {r[0]: r[1] for r in frequent_items(df, "x", capacity).collect()}
-    true = {}
-    for v in values:
-        true[v] = true.get(v, 0) + 1
-    bound = len(values) / (capacity + 1)
-    for item, e in est.items():
-        assert true[item] - bound <= e <= true[item]
-    for item, t in true.items():
-        if t > bound:
-            assert item in est
+    df = spark.createDataFrame([(v, v) for v in values], "nm_municipio_origem string, nm_municipio_destino string")
+    got = [tuple(r) for r in approx_top_routes(df.repartition(6), 3).collect()]
+    assert got == [("hot -> hot", 3000), ("warm -> warm", 1000), (None, 500)]
 
 
 def test_approx_top_routes_within_bounds(spark):
