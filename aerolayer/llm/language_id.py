@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from aerolayer.llm.toxicity import in_fold
 
 #: Units per direction, bytes that the network reads at a stretch, and stretches read side by side.
-UNITS, STRETCH, SIDE_BY_SIDE = 12, 64, 4096
+UNITS, STRETCH, SIDE_BY_SIDE = 12, 64, 1024
 #: Labelled documents that a model learns from (about), and the characters drawn from each.
 LEARN_ROWS, LEARN_CHARS = 8_000, 256
 STEPS, BATCH, RATE = 400, 256, 0.02
@@ -26,27 +26,31 @@ _LETTER = re.compile(r"[^\W\d_]")
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-x))
+    return 0.5 + 0.5 * np.tanh(0.5 * x)
 
 
 def _read(bytes_: np.ndarray, table: np.ndarray, inner: np.ndarray, keep: list | None = None):
-    """Run one direction over columns of bytes; yields the state after each position."""
+    """Run one direction over columns of bytes; yields the state after each position.
+
+    States have a row per unit and a column per stretch, so that every step
+    works on long rows.
+    """
     n = len(inner)
-    state = np.zeros((bytes_.shape[1], n), np.float32)
+    state = np.zeros((n, bytes_.shape[1]), np.float32)
     for now in bytes_:
-        given, own = table[now], state @ inner
-        gates = _sigmoid(given[:, : 2 * n] + own[:, : 2 * n])
-        update, reset = gates[:, :n], gates[:, n:]
-        new = np.tanh(given[:, 2 * n :] + reset * own[:, 2 * n :])
+        given, own = np.ascontiguousarray(table[now].T), inner.T @ state
+        gates = _sigmoid(given[: 2 * n] + own[: 2 * n])
+        update, reset = gates[:n], gates[n:]
+        new = np.tanh(given[2 * n :] + reset * own[2 * n :])
         before, state = state, new + update * (state - new)
         if keep is not None:
-            keep.append((before, update, reset, new, own[:, 2 * n :]))
+            keep.append((before, update, reset, new, own[2 * n :]))
         yield state
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    e = np.exp(x - x.max(axis=-1, keepdims=True))
-    return e / e.sum(axis=-1, keepdims=True)
+def _softmax(x: np.ndarray, axis: int = -1) -> np.ndarray:
+    e = np.exp(x - x.max(axis=axis, keepdims=True))
+    return e / e.sum(axis=axis, keepdims=True)
 
 
 @dataclass(frozen=True)
@@ -61,10 +65,10 @@ class LanguageModel:
         ahead, ahead_inner, back, back_inner, out, shift = self.weights
         n = len(ahead_inner)
         states = np.stack(list(_read(bytes_, ahead, ahead_inner)))
-        total = np.zeros((bytes_.shape[1], len(self.languages)), np.float32)
+        total = np.zeros((len(self.languages), bytes_.shape[1]), np.float32)
         for k, state in zip(range(len(bytes_) - 1, -1, -1), _read(bytes_[::-1], back, back_inner)):
-            total += _softmax(states[k] @ out[:n] + state @ out[n:] + shift) * inside[k][:, None]
-        return total
+            total += _softmax(out[:n].T @ states[k] + out[n:].T @ state + shift[:, None], axis=0) * inside[k]
+        return total.T
 
     def predict(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """Language and its probability for each whole text; unknown where there is no letter."""
@@ -91,7 +95,7 @@ def _gradients(weights: list[np.ndarray], bytes_: np.ndarray, wanted: np.ndarray
     n, kept = len(ahead_inner), ([], [])
     one = np.stack(list(_read(bytes_, ahead, ahead_inner, kept[0])))
     two = np.stack(list(_read(bytes_[::-1], back, back_inner, kept[1])))[::-1]
-    both = np.concatenate([one, two], axis=2)
+    both = np.concatenate([one, two], axis=1).transpose(0, 2, 1)
     wrong = _softmax(both @ out + shift)
     wrong[:, np.arange(len(wanted)), wanted] -= 1
     wrong /= wrong.shape[0] * wrong.shape[1]
@@ -101,9 +105,9 @@ def _gradients(weights: list[np.ndarray], bytes_: np.ndarray, wanted: np.ndarray
         given = states[:, :, n:][::-1] if direction else states[:, :, :n]
         read = bytes_[::-1] if direction else bytes_
         table, moved = np.zeros((256, 3 * n), np.float32), np.zeros_like(inner)
-        flow = np.zeros_like(steps[0][0])
+        flow = np.zeros_like(steps[0][0].T)
         for k in range(len(steps) - 1, -1, -1):
-            before, update, reset, new, own = steps[k]
+            before, update, reset, new, own = (x.T for x in steps[k])
             flow = flow + given[k]
             to_new = flow * (1 - update) * (1 - new * new)
             to_update = flow * (before - new) * update * (1 - update)

@@ -29,7 +29,7 @@ def test_gradients_match_differences():
 
         ahead = np.stack(list(_read(data, ws[0], ws[1])))
         back = np.stack(list(_read(data[::-1], ws[2], ws[3])))[::-1]
-        p = _softmax(np.concatenate([ahead, back], axis=2) @ ws[4] + ws[5])
+        p = _softmax(np.concatenate([ahead, back], axis=1).transpose(0, 2, 1) @ ws[4] + ws[5])
         return -np.log(p[:, np.arange(4), wanted]).mean()
 
     found = _gradients(weights, data, wanted)
