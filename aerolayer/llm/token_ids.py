@@ -11,11 +11,12 @@ import os
 import re
 import struct
 from functools import lru_cache
+from itertools import islice
 
 from tokenizers import Tokenizer
 
-#: Pieces kept per Python worker before the cache starts anew.
-CACHE_PIECES = 600_000
+#: Pieces that a Python worker keeps at most; beyond that the later half goes.
+CACHE_PIECES = 200_000
 #: A space inside a run of white space, where cutting could part one token.
 _SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
 _AFTER_VISIBLE = re.compile(r"(?<=\S)(?= )")
@@ -98,8 +99,8 @@ class TextEncoder:
         ids = list(map(known.get, pieces))
         if None in ids:
             if len(known) > CACHE_PIECES:
-                known.clear()
-                known[""] = b""
+                # The pieces met first, mostly the common ones, stay.
+                known = self.known = dict(islice(known.items(), CACHE_PIECES // 2))
             for k, piece in enumerate(pieces):
                 if ids[k] is None:
                     ids[k] = known.get(piece) or self._piece(piece)
