@@ -9,6 +9,8 @@ size, instead of rounding an already-rounded decimal quotient twice.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -30,12 +32,14 @@ def as_exact_decimal(c: Column | str) -> Column:
     fails the job by its column's name, so no digit is ever dropped.
     """
     value = _col(c)
-    exact = value.try_cast(MEASURE_DECIMAL)
     name = c if isinstance(c, str) else "value"
     failure = F.raise_error(F.concat(F.lit(f"{name}: no exact decimal of six places: "), value.cast("string")))
-    return F.when(value.isNull() | (exact.cast("double") == value.cast("double")), exact).otherwise(
-        failure.cast(MEASURE_DECIMAL)
-    )
+    exact = value.try_cast(MEASURE_DECIMAL)
+    slow = F.when(exact.cast("double") == value.cast("double"), exact).otherwise(failure.cast(MEASURE_DECIMAL))
+    # Up to 4e9, hundredths fit a double exactly: most measures need no decimal parsing to be checked.
+    hundredths = F.round(value * 100.0).cast("long")
+    fast = (F.abs(value) < 4e9) & (hundredths.cast("double") / 100.0 == value)
+    return F.when(value.isNull(), None).when(fast, (hundredths.cast("decimal(18,0)") * F.lit(Decimal("0.01"))).cast(MEASURE_DECIMAL)).otherwise(slow)
 
 
 def exact_sum(c: Column | str) -> Column:

@@ -8,6 +8,8 @@ into NULL.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,27 +25,32 @@ def empty_to_null(c: ColumnOrName) -> Column:
     return F.nullif(_col(c), F.lit(""))
 
 
-def first_comma_to_dot(c: ColumnOrName) -> Column:
-    """Replace the first comma of the text by a dot ('1489,90' -> '1489.90')."""
-    return F.regexp_replace(_col(c), r"^([^,]*),", "$1.")
+def _between(code: Column, low: str, high: str) -> Column:
+    return code.between(ord(low), ord(high))
+
 
+def _looks_numeric(text: Column) -> Column:
+    """False for what a cast reads as a number though it is none here: padding, line
+    breaks, names such as NaN, suffixes such as 1.5f, and hexadecimal forms."""
+    first, last = F.ascii(text), F.ascii(F.right(text, F.lit(1)))
+    return _between(first, "+", "9") & _between(last, ",", "9") & ~F.contains(text, F.lit("x")) & ~F.contains(text, F.lit("X"))
 
-# Forms of text that count as numbers; names such as NaN and suffixes such as 1.5f do not.
-NUMBER_FORMS = {
-    "int": r"^[+-]?[0-9]+$",
-    "double": r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$",
-}
 
+def number_or_null(text: Column, type_name: str, repair: Callable[[Column], Column] = lambda c: c) -> Column:
+    """``text`` as a number when it is one and fits the type, else NULL.
 
-def number_or_null(text: Column, type_name: str) -> Column:
-    """``text`` as a number when it has that form and fits the type, else NULL."""
-    return F.when(text.rlike(NUMBER_FORMS[type_name]), text.try_cast(type_name))
+    ``repair`` is applied to the text that is cast, once per value.
+    """
+    return F.when(_looks_numeric(text), repair(text).try_cast(type_name))
 
 
 def _or_fail(value: Column, text: Column, type_name: str, what: str) -> Column:
-    """``value``, or a failed job where it is NULL although ``text`` is not."""
+    """``value``, or a failed job where it is NULL although ``text`` is not.
+
+    The text is looked at again only where there is no value.
+    """
     failure = F.raise_error(F.concat(F.lit(f"{what}: not a valid {type_name}: '"), text.cast("string"), F.lit("'")))
-    return F.when(text.isNull(), F.lit(None).cast(type_name)).otherwise(F.coalesce(value, failure.cast(type_name)))
+    return F.coalesce(value, F.when(text.isNotNull(), failure.cast(type_name)))
 
 
 def strictly(text: Column, type_name: str, what: str) -> Column:
@@ -57,7 +64,9 @@ def _name(c: ColumnOrName) -> str:
 
 def decimal_comma_to_double(c: ColumnOrName, name: str | None = None) -> Column:
     """Read a number written with a decimal comma or dot; other text raises."""
-    return strictly(first_comma_to_dot(c), "double", name or _name(c))
+    text = _col(c)  # a second comma becomes a second dot, which is no number either
+    value = number_or_null(text, "double", lambda t: F.replace(t, F.lit(","), F.lit(".")))
+    return _or_fail(value, text, "double", name or _name(c))
 
 
 def decimal_comma_to_truncated_int(c: ColumnOrName, name: str | None = None) -> Column:
@@ -89,7 +98,9 @@ def lenient_double(c: ColumnOrName) -> Column:
 def iso_date_or_null(c: ColumnOrName) -> Column:
     """A date when the text is exactly ``yyyy-MM-dd`` naming a real day, else NULL."""
     text = _col(c)
-    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    dashes = (F.substr(text, F.lit(5), F.lit(1)) == "-") & (F.substr(text, F.lit(8), F.lit(1)) == "-")
+    ends = _between(F.ascii(text), "0", "9") & _between(F.ascii(F.right(text, F.lit(1))), "0", "9")
+    return F.when((F.char_length(text) == 10) & dashes & ends, text.try_cast("date"))
 
 
 def is_blank(c: ColumnOrName) -> Column:

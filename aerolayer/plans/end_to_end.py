@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from aerolayer.plans import dashboards
 from aerolayer.plans.checks import QUALITY_SUMMARY_SQL, Layers, quality_summary
 from aerolayer.plans.layout import GOLD_NAMESPACE, RAW_COLUMNS
 from aerolayer.plans.marts import (
@@ -101,11 +102,26 @@ def released_table(spark: SparkSession, ws: Workspace, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def publish_dashboards(spark: SparkSession, ws: Workspace) -> dict[str, DataFrame]:
+    """Replace the three published dashboards from the stored marts, which must be released."""
+    carrier = released_table(spark, ws, CARRIER_MART_NAME)
+    route = released_table(spark, ws, ROUTE_MART_NAME)
+    answers = {
+        "top_carriers_by_distance": dashboards.top_carriers_by_distance(carrier),
+        "top_destination_cities": dashboards.top_destination_cities(route),
+        "top_carrier_cargo_by_year": dashboards.top_carrier_cargo_by_year(carrier),
+    }
+    return {k: publish_mart(spark, ws, f"{GOLD_NAMESPACE}.painel_{k}", rows.schema, rows) for k, rows in answers.items()}
+
+
 def run_flights_end_to_end(spark: SparkSession, raw: DataFrame, ws: Workspace, run_ts: datetime) -> RunResult:
     """The whole flight flow over ``raw`` lines, in order, as one full refresh."""
     stored = process_raw_flights(raw, ws.cleaned, ws.profile_history, ws.path("flights", "charts"), run_ts)
     layers = refresh_warehouse(spark, ws, stored)
-    return run_checks(spark, ws, layers, run_ts)
+    result = run_checks(spark, ws, layers, run_ts)
+    if result.passed:
+        publish_dashboards(spark, ws)
+    return result
 
 
 def quality_summary_job(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -167,7 +167,7 @@ def count_text_to_int_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     return raw.select(
         "id_basica",
         DEPARTURES_COLUMN,
-        decimal_comma_to_truncated_int(empty_to_null(DEPARTURES_COLUMN), DEPARTURES_COLUMN).alias("quantidade"),
+        decimal_comma_to_truncated_int(DEPARTURES_COLUMN).alias("quantidade"),
     )
 
 
@@ -258,7 +258,7 @@ DECIMAL_COMMA_MEASURES_SQL = "SELECT id_basica, " + ", ".join(
 # Reference SQL: departures text and its truncated whole number.
 DEPARTURES_COUNT_SQL = """
 SELECT id_basica, nr_decolagem,
-  CAST(trunc(CAST(regexp_replace(NULLIF(nr_decolagem, ''), ',', '.') AS DOUBLE)) AS INTEGER) AS quantidade
+  CAST(trunc(CAST(regexp_replace(nr_decolagem, ',', '.') AS DOUBLE)) AS INTEGER) AS quantidade
 FROM voos_brutos
 """
 

@@ -37,7 +37,7 @@ def conform_silver(cleaned: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame
 def create_silver_table(spark: SparkSession, ws: Workspace) -> str:
     """Create namespace ``silver`` and the empty 25-column table when missing."""
     ensure_namespace(spark, SILVER_NAMESPACE, ws.namespace_location(SILVER_NAMESPACE))
-    ensure_table(spark, SILVER_NAME, SILVER_SCHEMA)
+    ensure_table(spark, SILVER_NAME, SILVER_SCHEMA, sub_folders=True)
     return SILVER_NAME
 
 

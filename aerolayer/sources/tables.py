@@ -30,14 +30,23 @@ def ensure_table(
     schema: T.StructType,
     partition_by: tuple[str, ...] = (),
     location: str | None = None,
+    sub_folders: bool = False,
 ) -> None:
     """Create a Parquet table with this schema when it does not exist.
 
-    With a ``location``, rows already stored there belong to the table.
+    With a ``location``, rows already stored there belong to the table.  With
+    ``sub_folders``, so do the files of every folder below, whatever its name.
     """
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     where = f" LOCATION '{location}'" if location else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({_ddl(schema)}) USING parquet{parts}{where}")
+    options = " OPTIONS (recursiveFileLookup 'true')" if sub_folders else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {quote(name)} ({_ddl(schema)}) USING parquet{options}{parts}{where}")
+
+
+def point_table_at(spark: SparkSession, name: str, location: str) -> None:
+    """Switch a table to the files of another folder, with one catalog update."""
+    spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{location}'")
+    spark.catalog.refreshTable(name)
 
 
 def new_version_path(versions_root: str) -> str:
@@ -58,8 +67,7 @@ def swap_table_contents(spark: SparkSession, name: str, rows: DataFrame, version
     ordered = rows.select(*[rows[c].cast(f.dataType).alias(c) for c, f in zip(target.columns, target.schema.fields)])
     location = new_version_path(versions_root)
     ordered.write.mode("errorifexists").parquet(location)
-    spark.sql(f"ALTER TABLE {quote(name)} SET LOCATION '{location}'")
-    spark.catalog.refreshTable(name)
+    point_table_at(spark, name, location)
     return location
 
 
