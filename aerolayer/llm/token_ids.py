@@ -1,8 +1,8 @@
-"""Token ids of whole texts, with pieces between spaces encoded only once.
+"""Token ids of whole texts, with each word encoded only once.
 
-In a byte-level BPE vocabulary no token reaches from a visible character over
-the space that follows it, so a text's ids are the joined ids of its pieces.
-Words repeat, so most pieces come from a cache.
+Byte-level BPE first parts a text into words, numbers, punctuation and white
+space, and no token reaches over such a border.  So a text's ids are the joined
+ids of these parts, and most of them come from a cache.
 """
 
 from __future__ import annotations
@@ -11,16 +11,19 @@ import os
 import re
 import struct
 from functools import lru_cache
-from itertools import islice
 
 from tokenizers import Tokenizer
 
-#: Pieces that a Python worker keeps at most; beyond that the later half goes.
-CACHE_PIECES = 200_000
-#: A space inside a run of white space, where cutting could part one token.
-_SPACE_IN_RUN = re.compile(r"\s (?:\s|\Z)")
-_AFTER_VISIBLE = re.compile(r"(?<=\S)(?= )")
-_TAIL = "".join(c for c in map(chr, range(33, 127)) if not c.isalnum() and c != "'")
+#: Parts in each of the two halves of a Python worker's cache.
+CACHE_PARTS = 160_000
+#: White space, and the numbers outside decimal digits, among the characters below.
+_SPACE, _FRACTIONS = r"\t-\r \x85\xa0", "²³¹¼½¾"
+#: Latin, Greek and Cyrillic with common punctuation; texts with other characters are encoded whole.
+_OTHER_SCRIPT = re.compile("[^\0-\u0523\u2010-\u2027\u20ac]")
+_PARTS = re.compile(
+    rf" ?[^\W\d_{_FRACTIONS}]++|'(?:[stmd]|re|ve|ll)| ?[\d{_FRACTIONS}]++| ?(?:[^\w{_SPACE}]|_)++"
+    rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+)
 
 
 def default_tokenizer() -> str:
@@ -45,66 +48,42 @@ class TextEncoder:
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         split = self.tokenizer.pre_tokenizer
-        self.by_piece = (
+        self.by_part = (
             self.tokenizer.normalizer is None
             and type(split).__name__ == "ByteLevel"
             and not split.add_prefix_space
+            and split.use_regex
         )
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special))) if special else None
         self.letters = _byte_letters()
         self.model = self.tokenizer.model
-        self.known: dict[str, bytes] = {"": b""}
+        self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def _whole(self, text: str) -> bytes:
         return _packed(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
-    def _word(self, word: str) -> bytes:
-        """One run of letters, or of punctuation, with at most one space before it."""
-        if word.isascii():
-            shown = word.replace(" ", self.letters[32])
+    def _part(self, part: str) -> bytes:
+        if part.isascii() and part.isprintable():
+            shown = part.replace(" ", self.letters[32])
         else:
-            shown = word.encode().decode("latin-1").translate(self.letters)
+            shown = part.encode().decode("latin-1").translate(self.letters)
         return _packed([t.id for t in self.model.tokenize(shown)])
 
-    def _piece(self, piece: str) -> bytes:
-        head, line_end, rest = piece.partition("\n")
-        if line_end and head and rest and not head[-1].isspace() and not rest[0].isspace():
-            return self._piece(head) + self._piece(line_end) + self._piece(rest)
-        core = piece.rstrip(_TAIL)
-        ids = self.known.get(core) if core[-1:].isalnum() else None
-        if ids is None and not core.removeprefix(" ").isalpha():
-            ids = self.known[piece] = self.known.get(piece) or self._whole(piece)
-            return ids
-        if ids is None:
-            ids = self.known[core] = self._word(core)
-        if len(core) < len(piece):
-            tail = piece[len(core) :]
-            end = self.known.get(tail)
-            if end is None:
-                end = self.known[tail] = self._word(tail)
-            ids += end
-        return ids
-
     def encode(self, text: str) -> bytes:
-        if not self.by_piece or self.special and self.special.search(text):
+        if not self.by_part or self.special and self.special.search(text) or not text.isascii() and _OTHER_SCRIPT.search(text):
             return self._whole(text)
-        if not text:
-            return b""
-        if "\0" in text or _SPACE_IN_RUN.search(text):
-            pieces = _AFTER_VISIBLE.split(text)
-        else:
-            pieces = text.replace(" ", "\0 ").split("\0")
-        known = self.known
-        ids = list(map(known.get, pieces))
+        parts = _PARTS.findall(text)
+        if len(self.known) > CACHE_PARTS:
+            # Parts that are met again move back from the older half; the others go with it.
+            self.known, self.older = {}, self.known
+        known, older = self.known, self.older
+        ids = list(map(known.get, parts))
         if None in ids:
-            if len(known) > CACHE_PIECES:
-                # The pieces met first, mostly the common ones, stay.
-                known = self.known = dict(islice(known.items(), CACHE_PIECES // 2))
-            for k, piece in enumerate(pieces):
+            for k, part in enumerate(parts):
                 if ids[k] is None:
-                    ids[k] = known.get(piece) or self._piece(piece)
-                    known[piece] = ids[k]
+                    ids[k] = known[part] = known.get(part) or older.get(part) or self._part(part)
         return b"".join(ids)
 
 
