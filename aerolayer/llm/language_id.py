@@ -14,11 +14,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolayer.llm.samples import smallest_hashes
 from aerolayer.llm.toxicity import in_fold
 
 #: Units per direction, bytes that the network reads at a stretch, and stretches read side by side.
 UNITS, STRETCH, SIDE_BY_SIDE = 12, 64, 1024
-#: Labelled documents that a model learns from (about), and the characters drawn from each.
+#: Labelled documents that a model learns from, and the characters drawn from each.
 LEARN_ROWS, LEARN_CHARS = 8_000, 256
 STEPS, BATCH, RATE = 400, 256, 0.02
 UNKNOWN = "und"
@@ -145,15 +146,14 @@ def fit_languages(texts: list[str], languages: list[str], steps: int = STEPS, se
 
 
 def learn_languages(docs: DataFrame, learn_rows: int = LEARN_ROWS) -> LanguageModel:
-    """Learn from ``text`` and non-null ``lang`` of about ``learn_rows`` documents, drawn by a hash.
+    """Learn from ``text`` and non-null ``lang`` of at most ``learn_rows`` documents, drawn by a hash.
 
     A stretch of at most 256 characters is taken from a place in each that the hash decides.
     """
     marked = docs.where("lang IS NOT NULL AND length(trim(text)) > 0")
-    part = min(1.0, learn_rows / max(1, marked.count()))
-    drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
     place = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.greatest(F.lit(1), F.length("text") - LEARN_CHARS)) + 1
-    rows = drawn.select("doc_id", F.substr("text", place, F.lit(LEARN_CHARS)).alias("text"), "lang").toPandas().sort_values(["doc_id", "lang"])
+    stretches = marked.select("doc_id", F.substr("text", place, F.lit(LEARN_CHARS)).alias("text"), "lang")
+    rows = smallest_hashes(stretches, "doc_id", learn_rows).toPandas().sort_values(["doc_id", "lang", "text"])
     return fit_languages(rows["text"].tolist(), rows["lang"].tolist())
 
 

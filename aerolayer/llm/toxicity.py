@@ -19,7 +19,9 @@ from pyspark.ml.regression import IsotonicRegression, IsotonicRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-#: Labelled documents that a model learns from (about), and the longest of them in characters.
+from aerolayer.llm.samples import smallest_hashes
+
+#: Labelled documents that a model learns from, and the longest of them in characters.
 LEARN_ROWS, LEARN_CHARS = 6_000, 20_000
 #: A term is toxic from so many different neighbours in toxic texts, and this ratio of its rates.
 LEAST_NEIGHBOURS, LEAST_RATIO = 5, 8.0
@@ -132,35 +134,39 @@ class ToxicityModel:
 def fit_toxicity(docs: DataFrame, labels: DataFrame, learn_rows: int = LEARN_ROWS) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks in its column ``toxic``.
 
-    At most about ``learn_rows`` documents are drawn, by a hash of ``doc_id``.
-    Without both kinds among them, every score is the share of toxic ones.
+    At most ``learn_rows`` documents are drawn, by a hash of ``doc_id``; one
+    that is marked both ways counts as toxic.  The calibration is learned from
+    every fourth of them, which neither the lexicon nor the trees have seen.
+    Without four of each kind among them, every score is the share of toxic ones.
     """
     spark = docs.sparkSession
-    marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    part = min(1.0, learn_rows / max(1, marked.count()))
-    drawn = marked.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(part * 1_000_000))
-    # The drawn labels number ``learn_rows`` at most (about), so their size is bounded.
+    marked = labels.where("toxic IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    drawn = smallest_hashes(marked, "doc_id", learn_rows)
+    # The drawn labels number ``learn_rows`` at most, so their size is bounded.
     rows = (
         docs.select("doc_id", "text")
         .where((F.length("text") <= LEARN_CHARS) & (F.length("text") > 0))
-        .join(F.broadcast(drawn.dropDuplicates(["doc_id"])), "doc_id")
+        .join(F.broadcast(drawn), "doc_id")
         .toPandas()
+        .sort_values(["doc_id", "text"])
         .drop_duplicates("text")
-        .sort_values("doc_id")
     )
     texts, toxic = rows["text"].tolist(), rows["toxic"].astype(int).tolist()
-    if len(set(toxic)) < 2:
+    if min(toxic.count(0), toxic.count(1)) < 4:
         return ToxicityModel({}, None, None, float(np.mean(toxic)) if toxic else 0.0)
-    lexicon = learn_lexicon(texts, toxic)
+    # Both kinds are dealt out alike, so that few toxic texts are enough for either use.
+    turn = {k: n for kind in (0, 1) for n, k in enumerate(k for k, y in enumerate(toxic) if y == kind)}
+    learns = [k for k in range(len(toxic)) if turn[k] % 4 != 3]
+    lexicon = learn_lexicon([texts[k] for k in learns], [toxic[k] for k in learns])
     measured = spark.createDataFrame(
-        [(text_features(t, lexicon), float(y), k % 4 == 0) for k, (t, y) in enumerate(zip(texts, toxic))],
+        [(text_features(t, lexicon), float(y), turn[k] % 4 == 3) for k, (t, y) in enumerate(zip(texts, toxic))],
         "measures array<double>, label double, calibrates boolean",
     ).select(array_to_vector("measures").alias("features"), "label", "calibrates")
     measured = measured.coalesce(1).cache()
     trees = GBTClassifier(maxIter=8, maxDepth=3, stepSize=0.5, seed=7).fit(measured.where("NOT calibrates"))
     calibration = IsotonicRegression(
         featuresCol="probability", featureIndex=1, predictionCol="calibrated"
-    ).fit(trees.transform(measured).drop("prediction"))
+    ).fit(trees.transform(measured.where("calibrates")).drop("prediction"))
     measured.unpersist()
     return ToxicityModel(lexicon, trees, calibration, float(np.mean(toxic)))
 
