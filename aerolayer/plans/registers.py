@@ -9,8 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from aerolayer.operators.latest import latest_value
 from aerolayer.plans.silver import silver_flights
 from aerolayer.plans.staging import STAGED_FLIGHTS_SQL, stage_flights, staged_flights
+from aerolayer.plans.star import DIM_AIRPORT_SQL, airport_appearances
 from aerolayer.sources.files import read_parquet_table
 
 
@@ -33,6 +35,27 @@ def orphan_carrier_ids(staged: DataFrame, carriers: DataFrame) -> DataFrame:
     return counts.join(known, counts["id_empresa"].cast("bigint") == known["_known"], "left_anti")
 
 
+def registered_airports(staged: DataFrame, airports: DataFrame) -> DataFrame:
+    """One row per airport id seen in staged rows, described by the register.
+
+    Region and date are those of its latest appearance on either side; the
+    region is the latest that is not NULL.  An id that the register lacks has no
+    name, place or coordinates, whatever its flights say.
+    """
+    seen = airport_appearances(staged).where(F.col("aeroporto_id").isNotNull()).groupBy("aeroporto_id").agg(
+        latest_value("regiao", ["dt_referencia", "id_basica"]).alias("regiao"),
+        F.max("dt_referencia").alias("dt_ultima_aparicao"),
+    )
+    described = ["nm_aerodromo", "nm_municipio", "sg_uf", "nr_latitude", "nr_longitude"]
+    known = airports.select(F.col("id_aerodromo").cast("bigint").alias("_known"), *described)
+    return seen.join(known, F.col("aeroporto_id").cast("bigint") == F.col("_known"), "left").drop("_known")
+
+
+def dim_airport_register_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Airports of the landed table's flights as the airport register describes them."""
+    return registered_airports(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "aerodromos"))
+
+
 def orphan_airport_ids_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Staged airport ids missing from the airport register."""
     return orphan_airport_ids(staged_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "aerodromos"))
@@ -192,3 +215,13 @@ def route_distance_outliers_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Routes whose reported distance is far from the great-circle distance."""
     staged = stage_flights(silver_flights(spark, sf_dir), ("km_distancia",))
     return route_distance_outliers(staged, read_parquet_table(spark, sf_dir, "aerodromos"))
+
+# Reference SQL: airports with their latest region and appearance, and the register's description.
+REGISTERED_AIRPORTS_SQL = f"""
+SELECT d.aeroporto_id, d.regiao, s.dt_ultima_aparicao, r.nm_aerodromo, r.nm_municipio, r.sg_uf, r.nr_latitude, r.nr_longitude
+FROM ({DIM_AIRPORT_SQL}) d JOIN (
+  SELECT id, MAX(dt_referencia) AS dt_ultima_aparicao FROM (
+    SELECT dt_referencia, unnest([id_aerodromo_origem, id_aerodromo_destino]) AS id FROM ({STAGED_FLIGHTS_SQL}) f
+  ) GROUP BY id
+) s ON s.id = d.aeroporto_id LEFT JOIN aerodromos r ON r.id_aerodromo = d.aeroporto_id
+"""
