@@ -7,8 +7,9 @@ from datetime import datetime
 
 import duckdb
 
-from aerolayer.plans.processing import cleaned_flights, profile_cleaned_flights
+from aerolayer.plans.processing import apply_scan_types, cleaned_flights, profile_cleaned_flights
 from frames import data_dir
+from rows import raw_frame, raw_row
 
 RUN = datetime(2024, 5, 6, 7, 8, 9)
 
@@ -70,3 +71,12 @@ def test_profile_observed_while_writing_equals_profile_of_the_store(workspace_se
             assert math.isclose(history[f"{name}_mean"], row["mean"], rel_tol=1e-12)
             assert math.isclose(history[f"{name}_stddev"], row["stddev"], rel_tol=1e-9)
     assert history["run_ts"] == RUN
+
+
+def test_typing_wide_rows_keeps_generated_methods_small_enough_to_compile(spark):
+    limit = "spark.sql.codegen.hugeMethodLimit"
+    for own, then in ((None, "8000"), ("20000", "20000")):
+        spark.conf.unset(limit) if own is None else spark.conf.set(limit, own)
+        apply_scan_types(raw_frame(spark, [raw_row()]))
+        assert spark.conf.get(limit) == then
+    spark.conf.unset(limit)
