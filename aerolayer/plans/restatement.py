@@ -33,7 +33,7 @@ def restated_totals(published: DataFrame, corrected: DataFrame, keys: tuple[str,
 def restated_carrier_totals_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How far repeated and corrected lines inflate the landed table's yearly carrier totals."""
     lines = with_arrival(cleaned_flights(spark, sf_dir), read_parquet_table(spark, sf_dir, "arquivos_recebidos"))
-    return restated_totals(stage_flights(conform_silver(lines)), stage_flights(conform_silver(latest_versions(lines))))
+    return restated_totals(stage_flights(conform_silver(lines)), stage_flights(latest_versions(lines)))
 
 
 def _totals_sql(rows: str) -> str:

@@ -19,7 +19,6 @@ from aerolayer.plans.marts import (
     publish_mart,
     route_year_mart,
 )
-from aerolayer.plans.silver import conform_silver
 from aerolayer.plans.staging import publish_staging_view, stage_flights
 from aerolayer.sources.workspace import Workspace
 
@@ -47,8 +46,8 @@ def changed_figures(lines: DataFrame, file_id: int, staged_after: DataFrame) ->
     the same.
     """
     met = lines_of_same_flights(lines, file_id)
-    with_file = stage_flights(conform_silver(latest_versions(met)))
-    without = stage_flights(conform_silver(latest_versions(met.where(F.col("id_arquivo") != str(file_id)))))
+    with_file = stage_flights(latest_versions(met))
+    without = stage_flights(latest_versions(met.where(F.col("id_arquivo") != str(file_id))))
     parts = _figures(staged_after, 1, "depois").unionByName(_figures(with_file, 1, "mais"), allowMissingColumns=True)
     parts = parts.unionByName(_figures(without, -1, "mais"), allowMissingColumns=True)
     names = [f"{c}_{when}" for when in ("depois", "mais") for c in ("registros", "passageiros")]
