@@ -32,7 +32,7 @@ class _Model:
     """
 
     def __init__(self, symbols: int, lanes: int):
-        self.counts = np.zeros(symbols, np.int64)
+        self.counts, self.symbols = np.zeros(symbols, np.int64), np.arange(symbols, dtype=np.uint32)
         self.after_one = np.zeros(symbols, np.int64)
         self.after_two = np.zeros(1 << PAIR_BITS, np.int64)
         self.hits = np.ones((2, 4), np.int64)
@@ -47,6 +47,7 @@ class _Model:
         slots = self.counts * spare // max(1, int(self.counts.sum())) + 1
         slots[0] += (1 << TABLE_BITS) - int(slots.sum())
         self.table = np.concatenate(([0], np.cumsum(slots)))
+        self.owners = None
         most = (1 << SCALE_BITS) // 16 * 15
         self.stake_two = self.hits[1] * most // self.tries[1]
         self.stake_one = ((most - self.stake_two)[:, None] * self.hits[0] // self.tries[0]).ravel()
@@ -77,7 +78,9 @@ class _Model:
         ids = np.where(slot < self.first, self.two, self.one)
         other = np.flatnonzero(slot >= self.both)
         key = ((slot[other] - self.both[other] + 1 << TABLE_BITS) - 1) // self.rest[other]
-        ids[other] = np.searchsorted(self.table, key, "right") - 1
+        if self.owners is None:  # the id that holds each slot of the order-0 table
+            self.owners = np.repeat(self.symbols, np.diff(self.table))
+        ids[other] = self.owners[key]
         return ids
 
     def learn(self, ids: np.ndarray) -> None:

@@ -80,10 +80,9 @@ class TextEncoder:
             self.known, self.older = {}, self.known
         known, older = self.known, self.older
         ids = list(map(known.get, parts))
-        if None in ids:
-            for k, part in enumerate(parts):
-                if ids[k] is None:
-                    ids[k] = known[part] = known.get(part) or older.get(part) or self._part(part)
+        for k in [k for k, found in enumerate(ids) if found is None]:
+            part = parts[k]
+            ids[k] = known[part] = known.get(part) or older.get(part) or self._part(part)
         return b"".join(ids)
 
 

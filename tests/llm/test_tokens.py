@@ -8,7 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from aerolayer.llm.id_coder import decode_block, encode_block
+from aerolayer.llm.id_coder import _Model, decode_block, encode_block
 from aerolayer.llm.packing import pack_documents, plan_sequences
 from aerolayer.llm.storage import fresh_folder
 from aerolayer.llm.token_archive import read_token_files, write_token_files
@@ -36,6 +36,17 @@ def test_coded_blocks_round_trip_and_show_damage(ids):
             decode_block(memoryview(data[:-1] + bytes([data[-1] ^ 1])))
 
 
+def test_slots_lead_back_to_their_ids_as_the_model_learns():
+    model, draw = _Model(300, 64), np.random.default_rng(3)
+    for _ in range(40):
+        ids = np.minimum(draw.geometric(0.05, 64), 299)
+        model.predict()
+        start, width = model.place(ids)
+        assert (model.find(start) == ids).all() and (model.find(start + width - 1) == ids).all()
+        assert (model.owners[model.table[ids]] == ids).all()
+        model.learn(ids)
+
+
 def test_archive_holds_all_documents_in_order(spark):
     docs = spark.createDataFrame([(k, t, "clash") for k, t in enumerate(TEXTS)], DOCS).repartition(3)
     folder = fresh_folder(spark, "test-archive")
