@@ -20,10 +20,19 @@ CACHE_PARTS = 160_000
 _SPACE, _FRACTIONS = r"\t-\r \x85\xa0", "²³¹¼½¾"
 #: Latin, Greek and Cyrillic with common punctuation; texts with other characters are encoded whole.
 _OTHER_SCRIPT = re.compile("[^\0-\u0523\u2010-\u2027\u20ac]")
-_PARTS = re.compile(
-    rf" ?[^\W\d_{_FRACTIONS}]++|'(?:[stmd]|re|ve|ll)| ?[\d{_FRACTIONS}]++| ?(?:[^\w{_SPACE}]|_)++"
-    rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
-)
+
+
+def _parts(letter: str, digit: str, other: str) -> re.Pattern[str]:
+    """Finds the parts of a text, given what matches a character of each kind."""
+    return re.compile(
+        rf" ?{letter}++|'(?:[stmd]|re|ve|ll)| ?{digit}++| ?(?:{other})++"
+        rf"|[{_SPACE}]+(?![^{_SPACE}])|[{_SPACE}]+"
+    )
+
+
+_PARTS = _parts(rf"[^\W\d_{_FRACTIONS}]", rf"[\d{_FRACTIONS}]", rf"[^\w{_SPACE}]|_")
+#: The same for ASCII texts, where plain ranges are matched faster than Unicode's kinds.
+_ASCII_PARTS = _parts("[A-Za-z]", "[0-9]", r"[\0-\x08\x0e-\x1f!-/:-@\[-`{-\x7f]")
 
 
 def default_tokenizer() -> str:
@@ -74,7 +83,7 @@ class TextEncoder:
     def encode(self, text: str) -> bytes:
         if not self.by_part or self.special and self.special.search(text) or not text.isascii() and _OTHER_SCRIPT.search(text):
             return self._whole(text)
-        parts = _PARTS.findall(text)
+        parts = (_ASCII_PARTS if text.isascii() else _PARTS).findall(text)
         if len(self.known) > CACHE_PARTS:
             # Parts that are met again move back from the older half; the others go with it.
             self.known, self.older = {}, self.known

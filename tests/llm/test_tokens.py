@@ -12,7 +12,7 @@ from aerolayer.llm.id_coder import _Model, decode_block, encode_block
 from aerolayer.llm.packing import pack_documents, plan_sequences
 from aerolayer.llm.storage import fresh_folder
 from aerolayer.llm.token_archive import read_token_files, write_token_files
-from aerolayer.llm.token_ids import TextEncoder, default_tokenizer
+from aerolayer.llm.token_ids import _ASCII_PARTS, _PARTS, TextEncoder, default_tokenizer
 
 DOCS = "doc_id long, text string, ids string"
 # Made-up texts: null, empty, repeated, very long, and white space of all kinds.
@@ -27,6 +27,12 @@ def test_pieces_give_the_ids_of_whole_texts():
         assert encoder.encode(text) == encoder._whole(text), repr(text)
 
 
+def test_ascii_texts_part_in_the_same_places():
+    draw, ascii_letters = random.Random(4), list(map(chr, range(128)))
+    for text in ["".join(draw.choices(ascii_letters, k=40)) for _ in range(5000)]:
+        assert _ASCII_PARTS.findall(text) == _PARTS.findall(text), repr(text)
+
+
 @pytest.mark.parametrize("ids", [[], [5], [0] * 100, list(range(300)), random.Random(2).choices(range(50_000), k=3000), [1, 2, 3] * 30_000])
 def test_coded_blocks_round_trip_and_show_damage(ids):
     data = encode_block(np.array(ids, np.uint32))
