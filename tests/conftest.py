@@ -30,12 +30,17 @@ def spark():
     session.stop()
 
 
+def _drop_tables(spark):
+    for db in ("silver", "staging", "gold", "quarantine"):
+        spark.sql(f"DROP NAMESPACE IF EXISTS {db} CASCADE")
+
+
 @pytest.fixture()
 def workspace_session(spark):
-    """The session with a fresh shared folder, so each test starts from empty tables."""
+    """The session with a fresh shared folder, so each test starts from empty tables and leaves none behind."""
     name = os.path.basename(tempfile.mkdtemp(prefix="ws-", dir="/tmp"))
     spark.conf.set("spark.aerolayer.workspace", name)
-    for db in ("silver", "staging", "gold", "quarantine"):
-        spark.sql(f"DROP NAMESPACE IF EXISTS {db} CASCADE")
+    _drop_tables(spark)
     yield spark
+    _drop_tables(spark)
     spark.conf.unset("spark.aerolayer.workspace")
